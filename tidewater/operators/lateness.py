@@ -1,0 +1,120 @@
+"""Replaying a stream's micro-batches and watermark as a batch job.
+
+A streaming aggregation under a watermark discards a row when its window has
+already closed: with ``M(b)`` the greatest event time seen in micro-batches
+``0..b``, a row arriving in batch ``b >= 2`` is dropped when its window ends
+at or before ``M(b-2) - delay``. (Spark filters late rows against the
+watermark of the previous batch, which itself trails the batch before by
+one.) Output mode ``append`` emits a window once its end is at or before the
+eviction watermark ``M(b-1) - delay``, and finally ``M(last) - delay``.
+
+Given the rule for forming micro-batches (here: messages grouped by a
+fixed period of their arrival time), every decision is a function of the
+data, so it can be computed with ordinary distributed operators:
+
+1. one aggregation gives the greatest event time per micro-batch (a small
+   table: one row per batch);
+2. a running maximum over that small table gives each batch's thresholds;
+3. a broadcast join, bounded by a counted size, attaches them to the rows.
+
+This yields the kept and discarded rows, the final totals, the change log a
+stream in ``update`` mode emits and the windows ``append`` mode emits.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from tidewater.operators.transactions import window_totals
+
+# A batch schedule larger than this many rows is joined without broadcasting.
+MAX_BROADCAST_BATCHES = 200_000
+
+
+def _interval(text: str):
+    return F.expr(f"INTERVAL {text}")
+
+
+def bounded_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
+    """Materialise a small derived table in the checkpoint folder and mark it
+    for broadcast only if its counted size is within ``max_rows``."""
+    materialised = df.checkpoint(eager=True)
+    if materialised.count() <= max_rows:
+        return F.broadcast(materialised)
+    return materialised
+
+
+def with_micro_batch(tx: DataFrame, arrival: str = "timestamp", period: str = "1 hour") -> DataFrame:
+    """Add ``batch_start``: the epoch-aligned period of the arrival time."""
+    return tx.withColumn("batch_start", F.window(arrival, period).start)
+
+
+def batch_schedule(tx: DataFrame, time_col: str = "event_time", delay: str = "1 minute") -> DataFrame:
+    """Per micro-batch (rows of ``tx`` carrying ``batch_start``):
+    ``batch_start, batch_index, max_event_time`` (``M(b)``),
+    ``drop_threshold`` (``M(b-2) - delay``) and ``evict_threshold``
+    (``M(b-1) - delay``).
+
+    Every batch holding a message counts, even if none has an event time.
+    """
+    per_batch = tx.groupBy("batch_start").agg(F.max(time_col).alias("_batch_max"))
+    w = Window.orderBy("batch_start")
+    upto = lambda lag: F.max("_batch_max").over(w.rowsBetween(Window.unboundedPreceding, lag))
+    return per_batch.select(
+        "batch_start",
+        (F.row_number().over(w) - 1).alias("batch_index"),
+        upto(0).alias("max_event_time"),
+        (upto(-2) - _interval(delay)).alias("drop_threshold"),
+        (upto(-1) - _interval(delay)).alias("evict_threshold"),
+    )
+
+
+def flag_late_rows(tx: DataFrame, schedule: DataFrame, duration: str = "5 minutes",
+                   time_col: str = "event_time") -> DataFrame:
+    """Rows with an event time, plus ``window_start, window_end, late``.
+
+    ``schedule`` comes from :func:`batch_schedule`; it is broadcast after its
+    size is counted.
+    """
+    small = bounded_broadcast(schedule.select("batch_start", "drop_threshold"),
+                              MAX_BROADCAST_BATCHES)
+    timed = tx.where(F.col(time_col).isNotNull()).withColumn("_w", F.window(time_col, duration))
+    joined = timed.join(small, on="batch_start", how="left")
+    late = F.coalesce(F.col("_w.end") <= F.col("drop_threshold"), F.lit(False))
+    return (joined.withColumn("window_start", F.col("_w.start"))
+                  .withColumn("window_end", F.col("_w.end"))
+                  .withColumn("late", late)
+                  .drop("_w", "drop_threshold"))
+
+
+def kept_totals(flagged: DataFrame, duration: str = "5 minutes", key: str = "user_id") -> DataFrame:
+    """Final running totals per (window, key) over the rows not discarded."""
+    return window_totals(flagged.where(~F.col("late")), duration, key)
+
+
+def change_log(flagged: DataFrame, key: str = "user_id", amount: str = "amount") -> DataFrame:
+    """What ``update`` mode emits: for each micro-batch, the groups it
+    changed with their totals so far. ``batch_start, window_start,
+    window_end, <key>, transaction_count, total_amount``.
+
+    Totals are summed per (batch, window, key) first; the running sum then
+    runs over one group's batches only, so no group is ever large.
+    """
+    per_batch = (flagged.where(~F.col("late"))
+                 .groupBy("batch_start", "window_start", "window_end", key)
+                 .agg(F.count(F.lit(1)).alias("_n"), F.sum(amount).alias("_t")))
+    w = (Window.partitionBy("window_start", key).orderBy("batch_start")
+         .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    return per_batch.select("batch_start", "window_start", "window_end", key,
+                            F.sum("_n").over(w).alias("transaction_count"),
+                            F.sum("_t").over(w).alias("total_amount"))
+
+
+def closed_window_totals(totals: DataFrame, schedule: DataFrame, delay: str = "1 minute") -> DataFrame:
+    """The windows ``append`` mode has emitted once the input ends: those
+    ending at or before the final watermark ``M(last) - delay``."""
+    final_max = schedule.agg(F.max("max_event_time")).first()[0]
+    if final_max is None:
+        return totals.limit(0)
+    return totals.where(F.col("window_end") <= F.lit(final_max) - _interval(delay))

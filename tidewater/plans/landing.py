@@ -30,8 +30,8 @@ SELECT NULLIF(f[1], '') AS category, NULLIF(f[2], '') AS value FROM (
     SELECT unnest(string_split(decode(msg_value), chr(10))) AS line
     FROM category_lines WHERE msg_value IS NOT NULL
   ) WHERE line <> '' AND line <> 'category,value'
-), LATERAL (SELECT list_transform(raw, x -> CASE WHEN x LIKE '"%' THEN replace(x[2:-2], '""', '"')
-                                             ELSE x[1:-1] END) AS f)
+), LATERAL (SELECT list_transform(raw, lambda x: CASE WHEN x LIKE '"%' THEN replace(x[2:-3], '""', '"')
+                                             ELSE x[1:-2] END) AS f)
 """
 
 THRESHOLD_COUNTS_SQL = f"""

@@ -21,7 +21,7 @@ from tidewater.operators.transactions import (decode_transactions, decoded_messa
                                               epoch_window_totals, parse_errors,
                                               top_users_by_amount as top_users, window_totals as
                                               windowed)
-from tidewater.session import build_session
+from tidewater.session import build_session, scratch_path
 from tidewater.sources.topic import Topic, publish, read_topic, recorded_topic
 from tidewater.streaming.monitor import monitor_results, start_transaction_monitor
 
@@ -275,6 +275,16 @@ def read_published_transactions(spark: SparkSession, topic: Topic) -> DataFrame:
         "msg_key", "_t.user_id", "_t.product_id", "_t.amount", "_t.timestamp")
 
 
+def window_totals_complete(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stream the recorded topic in ``complete`` mode without a watermark:
+    the whole five-minute per-user table is emitted each batch and no row is
+    ever discarded as late, so the final table equals the batch totals."""
+    return transaction_monitor_job(spark, transaction_topic(tables_dir),
+                                   scratch_path(spark, "window-totals-complete"),
+                                   scratch_path(spark, "window-totals-complete-checkpoint"),
+                                   output_mode="complete", delay=None)
+
+
 def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(description="Per-user transaction totals in event-time windows.")
     parser.add_argument("topic", help="Kafka topic name, or folder of topic segments")
@@ -298,3 +308,4 @@ def main(argv: list[str] | None = None) -> None:
 
 if __name__ == "__main__":
     main()
+

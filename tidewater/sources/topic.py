@@ -95,6 +95,17 @@ def read_topic(spark: SparkSession, topic: Topic) -> DataFrame:
     return _standard_columns(reader.parquet(topic.name), topic)
 
 
+def _segment_schema(spark: SparkSession, topic: Topic):
+    """Schema of the stored segments: fixed for the standard layout (so an
+    empty topic folder can be streamed), read from the files otherwise."""
+    if dict(topic.columns) == {c: c for c in TOPIC_COLUMNS}:
+        return FILES_SCHEMA
+    reader = spark.read
+    if topic.glob:
+        reader = reader.option("pathGlobFilter", topic.glob)
+    return reader.parquet(topic.name).schema
+
+
 def _start_instant_path(checkpoint: str) -> str:
     return f"{checkpoint.rstrip('/')}/start_position"
 
@@ -133,9 +144,7 @@ def stream_topic(spark: SparkSession, topic: Topic, starting: str = "earliest",
             reader = reader.option("maxOffsetsPerTrigger", str(max_messages_per_batch))
         return reader.load().select(*TOPIC_COLUMNS)
 
-    schema = spark.read.option("pathGlobFilter", topic.glob).parquet(topic.name).schema \
-        if topic.glob else spark.read.parquet(topic.name).schema
-    reader = spark.readStream.schema(schema)
+    reader = spark.readStream.schema(_segment_schema(spark, topic))
     if topic.glob:
         reader = reader.option("pathGlobFilter", topic.glob)
     if segments_per_batch:
@@ -149,6 +158,13 @@ def stream_topic(spark: SparkSession, topic: Topic, starting: str = "earliest",
     return _standard_columns(df, topic)
 
 
+def create_topic(spark: SparkSession, topic: Topic) -> None:
+    """Make sure a files-transport topic folder exists (an empty topic can
+    then be streamed). Kafka topics are created by the broker."""
+    if topic.transport == "files":
+        spark.createDataFrame([], FILES_SCHEMA).write.mode("append").parquet(topic.name)
+
+
 def publish(df: DataFrame, topic: Topic, key: str | None, value: str) -> None:
     """Append messages to a topic.
 

@@ -21,6 +21,11 @@ CSV_OPTIONS = {
     "dateFormat": "yyyy-MM-dd",
 }
 
+# On reading, an unquoted empty field is null and a quoted empty field ("")
+# is the empty string. Spark compares every field with the null marker after
+# unquoting, so the reader's marker must be a text no real field holds.
+CSV_READ_NULL_MARKER = "\u0000"
+
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """Read the Parquet table ``<tables_dir>/<name>.parquet``."""
@@ -53,7 +58,7 @@ def read_csv(spark: SparkSession, path: str, schema: StructType | str | None = N
     With ``infer_schema=True`` Spark samples the data to pick the types.
     Otherwise every column is a string.
     """
-    reader = spark.read.options(**CSV_OPTIONS)
+    reader = spark.read.options(**{**CSV_OPTIONS, "nullValue": CSV_READ_NULL_MARKER})
     if schema is not None:
         reader = reader.schema(schema).option("enforceSchema", "false")
     elif infer_schema:

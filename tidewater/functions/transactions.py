@@ -32,17 +32,29 @@ _MAX_EPOCH_MILLIS = 9_223_372_036_854_775
 _MAX_EPOCH_SECONDS = 9_223_372_036_854
 
 
-def _json_string(v: Column) -> Column:
+def json_string(v: Column) -> Column:
+    """The text of a variant holding a JSON string; null for any other type."""
     return F.when(F.schema_of_variant(v) == F.lit("STRING"), F.variant_get(v, "$", "string"))
 
 
-def parse_transaction(text: Column | str) -> Column:
-    """Parse JSON text into ``struct<user_id, product_id, amount, timestamp>``."""
+def wire_fields(text: Column | str) -> Column:
+    """The JSON object parsed once: ``struct<user_id variant, product_id
+    variant, amount double, timestamp bigint>``; null for null text."""
     t = F.col(text) if isinstance(text, str) else text
-    p = F.from_json(t, WIRE_SCHEMA, JSON_OPTIONS)
+    return F.from_json(t, WIRE_SCHEMA, JSON_OPTIONS)
+
+
+def parse_transaction(text: Column | str) -> Column:
+    """Parse JSON text into ``struct<user_id, product_id, amount, timestamp>``.
+
+    For whole tables prefer the operator ``decode_transactions``, which
+    parses each message exactly once even when later filters test the
+    fields; this column form serves small projections.
+    """
+    p = wire_fields(text)
     return F.struct(
-        _json_string(p["user_id"]).alias("user_id"),
-        _json_string(p["product_id"]).alias("product_id"),
+        json_string(p["user_id"]).alias("user_id"),
+        json_string(p["product_id"]).alias("product_id"),
         p["amount"].alias("amount"),
         p["timestamp"].alias("timestamp"),
     )

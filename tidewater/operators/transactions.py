@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tidewater.functions.text import utf8_text
 from tidewater.functions.transactions import (TRANSACTION_FIELDS, epoch_to_timestamp,
-                                              parse_transaction)
+                                              json_string, wire_fields)
 from tidewater.operators.ranking import top_k
 
 TOTAL_COLUMNS = ("transaction_count", "total_amount")
@@ -32,10 +32,18 @@ def decode_transactions(messages: DataFrame, value: str = "value",
     streaming input alike.
     """
     text = utf8_text(value)
-    parsed = messages.select(*keep, text.alias("_raw"), parse_transaction(text).alias("_t"))
-    out = [*keep, "_t.user_id", "_t.product_id", "_t.amount",
-           F.col("_t.timestamp").alias("timestamp_value"),
-           epoch_to_timestamp(F.col("_t.timestamp"), time_unit).alias("event_time")]
+    # The parse runs inside a one-row generator. The optimizer pushes filters
+    # on the decoded fields down to the generator but never below it, so a
+    # filter such as "user_id IS NOT NULL" cannot copy the JSON parse into
+    # the filter: every message is parsed exactly once.
+    fields = F.inline(F.array(wire_fields(text))).alias("_user_id", "_product_id", "_amount",
+                                                        "_timestamp")
+    parsed = messages.select(*keep, text.alias("_raw"), fields)
+    out = [*keep, json_string(F.col("_user_id")).alias("user_id"),
+           json_string(F.col("_product_id")).alias("product_id"),
+           F.col("_amount").alias("amount"),
+           F.col("_timestamp").alias("timestamp_value"),
+           epoch_to_timestamp(F.col("_timestamp"), time_unit).alias("event_time")]
     if raw:
         out.append(F.col("_raw").alias(raw))
     return parsed.select(*out)

@@ -27,9 +27,21 @@ CSV_OPTIONS = {
 CSV_READ_NULL_MARKER = "\u0000"
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan that yields fewer partitions than the cluster has task
+    slots (a small table in one file) round-robin over all slots, so that
+    expensive per-row work (parsing, tokenising) runs in parallel. A large
+    input already has more splits than slots and is returned unchanged, so
+    this never adds a shuffle at scale."""
+    slots = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < slots:
+        return df.repartition(slots)
+    return df
+
+
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """Read the Parquet table ``<tables_dir>/<name>.parquet``."""
-    return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
+    """Read the Parquet table ``<tables_dir>/<name>.parquet`` (see :func:`spread`)."""
+    return spread(spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet"))
 
 
 def read_text_lines(spark: SparkSession, path: str, line_sep: str | None = None) -> DataFrame:

@@ -25,6 +25,8 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidewater.sources.files import spread
+
 TOPIC_COLUMNS = ("partition", "offset", "key", "value", "timestamp")
 FILES_SCHEMA = "partition int, offset bigint, key binary, value binary, timestamp timestamp"
 
@@ -92,7 +94,7 @@ def read_topic(spark: SparkSession, topic: Topic) -> DataFrame:
     reader = spark.read
     if topic.glob:
         reader = reader.option("pathGlobFilter", topic.glob)
-    return _standard_columns(reader.parquet(topic.name), topic)
+    return _standard_columns(spread(reader.parquet(topic.name)), topic)
 
 
 def _segment_schema(spark: SparkSession, topic: Topic):

@@ -93,6 +93,14 @@ def retail_csv_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_csv(spark, path, schema=RETAIL_SCHEMA)
 
 
+def retail_csv_scan_inferred(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """As :func:`retail_csv_scan`, with column types inferred by Spark from
+    the data (one extra pass) instead of given."""
+    path = scratch_path(spark, "retail-csv")
+    write_csv(read_table(spark, tables_dir, "retail_orders"), path)
+    return read_csv(spark, path, infer_schema=True)
+
+
 def read_report(spark: SparkSession, path: str, group: str, measure: str) -> DataFrame:
     """Read one written report back."""
     return read_csv(spark, path, schema=f"`{group}` STRING, `{measure}` DOUBLE, position INT")

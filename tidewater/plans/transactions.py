@@ -275,6 +275,16 @@ def read_published_transactions(spark: SparkSession, topic: Topic) -> DataFrame:
         "msg_key", "_t.user_id", "_t.product_id", "_t.amount", "_t.timestamp")
 
 
+def transaction_quarantine_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Run the streaming monitor over the recorded topic and return what its
+    quarantine query stored: the messages that do not parse completely."""
+    errors = scratch_path(spark, "monitor-quarantine")
+    transaction_monitor_job(spark, transaction_topic(tables_dir),
+                            scratch_path(spark, "monitor-totals"),
+                            scratch_path(spark, "monitor-checkpoint"), errors_dir=errors)
+    return spark.read.parquet(errors)
+
+
 def window_totals_complete(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stream the recorded topic in ``complete`` mode without a watermark:
     the whole five-minute per-user table is emitted each batch and no row is

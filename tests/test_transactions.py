@@ -121,8 +121,10 @@ def test_top_users_skip_null_users(spark):
 def _replay(spark, topic):
     msgs = spark.read.schema(FILES_SCHEMA).parquet(topic.name)
     tx = lateness.with_micro_batch(decode_transactions(msgs), "timestamp", "1 hour")
-    schedule = lateness.batch_schedule(tx)
-    return lateness.flag_late_rows(tx, schedule), schedule
+    groups = lateness.materialize(lateness.window_groups(tx))
+    schedule = lateness.batch_schedule(groups, "max_event_time")
+    rows = lateness.flag_late_rows(tx, lateness.batch_schedule(tx))
+    return rows, lateness.flag_late_groups(groups, schedule), schedule
 
 
 EXPECTED_UPDATES = [(0, "00:00", "a", 2, 3.0), (0, "00:05", "b", 1, 4.0), (1, "00:00", "a", 3, 11.0),
@@ -133,8 +135,8 @@ EXPECTED_FINAL.sort(key=lambda r: tuple(map(str, r)))
 
 def test_replay_matches_late_data_case(spark, workdir):
     topic = _fixture_topic(spark, workdir)
-    flagged, schedule = _replay(spark, topic)
-    late = [(r.user_id, r.amount) for r in flagged.where("late").collect()]
+    rows, flagged, schedule = _replay(spark, topic)
+    late = [(r.user_id, r.amount) for r in rows.where("late").collect()]
     assert late == [("a", 64.0)]
     assert _as_rows(lateness.kept_totals(flagged)) == EXPECTED_FINAL
     log = lateness.change_log(flagged)
@@ -192,3 +194,23 @@ def test_publish_round_trip_rounds_and_keeps_text(spark, workdir):
     enc = tx.select(encode_transaction(F.col("user_id"), F.col("product_id"), F.col("amount"),
                                        F.col("event_time")).alias("j")).first().j
     assert '"timestamp":%d' % ms in enc
+
+
+def test_batch_without_event_times_still_counts(spark, workdir):
+    # made-up messages for the test; the third batch holds only unparseable values
+    batches = [[("a", 10, 1), ("b", 300, 2)], [("b", 700, 4)], None, [("a", 20, 8)]]
+    topic_dir = f"{workdir}/topic"
+    for b, batch in enumerate(batches):
+        arrival = BASE + dt.timedelta(hours=b, minutes=30)
+        rows = ([(b, 0, b"x", b"heartbeat", arrival), (b, 1, None, b'{"user_id":"x"}', arrival)]
+                if batch is None else _segment_rows(b, batch))
+        _write_segment(spark, topic_dir, b, rows, 1_000_000 + b * 10)
+    topic = Topic(topic_dir)
+    rows, flagged, schedule = _replay(spark, topic)
+    assert [(r.user_id, r.amount) for r in rows.where("late").collect()] == [("a", 8.0)]
+    replayed = _as_rows(lateness.kept_totals(flagged))
+    out, ck = f"{workdir}/out", f"{workdir}/ck"
+    for q in start_transaction_monitor(spark, topic, out, ck, segments_per_batch=1):
+        q.awaitTermination()
+    assert _as_rows(monitor_results(spark, out, "update")) == replayed
+    assert ("00:00", "a", 1, 1.0) in replayed

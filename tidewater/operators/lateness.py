@@ -12,21 +12,22 @@ Given the rule for forming micro-batches (here: messages grouped by a
 fixed period of their arrival time), every decision is a function of the
 data, so it can be computed with ordinary distributed operators:
 
-1. one aggregation gives the greatest event time per micro-batch (a small
-   table: one row per batch);
-2. a running maximum over that small table gives each batch's thresholds;
-3. a broadcast join, bounded by a counted size, attaches them to the rows.
-
-This yields the kept and discarded rows, the final totals, the change log a
-stream in ``update`` mode emits and the windows ``append`` mode emits.
+1. one aggregation gives partial totals per (micro-batch, window, key) and
+   their greatest event time; it is written to the checkpoint folder once;
+2. per micro-batch, the greatest event time (a small table: one row per
+   batch) and a running maximum over it give each batch's thresholds;
+3. a broadcast join, bounded by a counted size, attaches them to the window
+   groups (or, to list discarded rows, to the rows).
+
+This yields the final totals, the change log a stream in ``update`` mode
+emits, the windows ``append`` mode emits and the discarded rows.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidewater.operators.transactions import window_totals
 
 # A batch schedule larger than this many rows is joined without broadcasting.
 MAX_BROADCAST_BATCHES = 200_000
@@ -47,18 +48,53 @@ def bounded_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
 
 def with_micro_batch(tx: DataFrame, arrival: str = "timestamp", period: str = "1 hour") -> DataFrame:
     """Add ``batch_start``: the epoch-aligned period of the arrival time."""
-    return tx.withColumn("batch_start", F.window(arrival, period).start)
+    return tx.withColumn("batch_start", tumbling_window(arrival, period)[0])
+
+
+def tumbling_window(time_col: str, duration: str) -> tuple[Column, Column]:
+    """Start and end of the epoch-aligned window of fixed ``duration``
+    holding ``time_col``, as plain expressions (null for a null time). The
+    same windows as ``F.window``, which however also drops rows without a
+    time; a replay must keep those, since their micro-batch still counts."""
+    width = F.unix_micros(F.timestamp_seconds(F.lit(0)) + _interval(duration))
+    micros = F.unix_micros(F.col(time_col))
+    start = F.timestamp_micros(micros - F.pmod(micros, width))
+    return start, start + _interval(duration)
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Write a derived table to the checkpoint folder and continue from it,
+    so that it is computed once however often it is used."""
+    return df.checkpoint(eager=True)
 
 
-def batch_schedule(tx: DataFrame, time_col: str = "event_time", delay: str = "1 minute") -> DataFrame:
-    """Per micro-batch (rows of ``tx`` carrying ``batch_start``):
+def window_groups(tx: DataFrame, duration: str = "5 minutes", key: str = "user_id",
+                  amount: str = "amount", time_col: str = "event_time") -> DataFrame:
+    """Partial totals per (micro-batch, window, key): ``batch_start,
+    window_start, window_end, <key>, rows, amount_total, max_event_time``.
+
+    Lateness is decided per (micro-batch, window), so these partials carry
+    everything the replay needs; the raw rows are aggregated once, map-side
+    first, and never revisited. Rows without event time form groups with a
+    null window, which keeps their micro-batch in the schedule.
+    """
+    start, end = tumbling_window(time_col, duration)
+    return (tx.groupBy("batch_start", start.alias("window_start"), end.alias("window_end"), key)
+              .agg(F.count(F.lit(1)).alias("rows"), F.sum(amount).alias("amount_total"),
+                   F.max(time_col).alias("max_event_time")))
+
+
+def batch_schedule(df: DataFrame, time_col: str = "event_time", delay: str = "1 minute") -> DataFrame:
+    """Per micro-batch (rows or window groups carrying ``batch_start``):
     ``batch_start, batch_index, max_event_time`` (``M(b)``),
     ``drop_threshold`` (``M(b-2) - delay``) and ``evict_threshold``
     (``M(b-1) - delay``).
 
     Every batch holding a message counts, even if none has an event time.
+    The result has one row per micro-batch, so the running maximum over it
+    is small.
     """
-    per_batch = tx.groupBy("batch_start").agg(F.max(time_col).alias("_batch_max"))
+    per_batch = df.groupBy("batch_start").agg(F.max(time_col).alias("_batch_max"))
     w = Window.orderBy("batch_start")
     upto = lambda lag: F.max("_batch_max").over(w.rowsBetween(Window.unboundedPreceding, lag))
     return per_batch.select(
@@ -70,45 +106,53 @@ def batch_schedule(tx: DataFrame, time_col: str = "event_time", delay: str = "1
     )
 
 
-def flag_late_rows(tx: DataFrame, schedule: DataFrame, duration: str = "5 minutes",
-                   time_col: str = "event_time") -> DataFrame:
-    """Rows with an event time, plus ``window_start, window_end, late``.
-
-    ``schedule`` comes from :func:`batch_schedule`; it is broadcast after its
-    size is counted.
-    """
+def _with_thresholds(df: DataFrame, schedule: DataFrame) -> DataFrame:
     small = bounded_broadcast(schedule.select("batch_start", "drop_threshold"),
                               MAX_BROADCAST_BATCHES)
-    timed = tx.where(F.col(time_col).isNotNull()).withColumn("_w", F.window(time_col, duration))
-    joined = timed.join(small, on="batch_start", how="left")
-    late = F.coalesce(F.col("_w.end") <= F.col("drop_threshold"), F.lit(False))
-    return (joined.withColumn("window_start", F.col("_w.start"))
-                  .withColumn("window_end", F.col("_w.end"))
-                  .withColumn("late", late)
-                  .drop("_w", "drop_threshold"))
+    joined = df.join(small, on="batch_start", how="left")
+    late = F.coalesce(F.col("window_end") <= F.col("drop_threshold"), F.lit(False))
+    return joined.withColumn("late", late).drop("drop_threshold")
+
+
+def flag_late_groups(groups: DataFrame, schedule: DataFrame) -> DataFrame:
+    """Window groups with a window, plus ``late``: the stream discards them.
+    ``schedule`` is broadcast after its size is counted."""
+    return _with_thresholds(groups.where(F.col("window_start").isNotNull()), schedule)
+
+
+def flag_late_rows(tx: DataFrame, schedule: DataFrame, duration: str = "5 minutes",
+                   time_col: str = "event_time") -> DataFrame:
+    """Rows with an event time, plus ``window_start, window_end, late``, for
+    listing individual discarded rows."""
+    start, end = tumbling_window(time_col, duration)
+    timed = (tx.where(F.col(time_col).isNotNull())
+               .withColumn("window_start", start).withColumn("window_end", end))
+    return _with_thresholds(timed, schedule)
 
 
-def kept_totals(flagged: DataFrame, duration: str = "5 minutes", key: str = "user_id") -> DataFrame:
-    """Final running totals per (window, key) over the rows not discarded."""
-    return window_totals(flagged.where(~F.col("late")), duration, key)
+def kept_totals(flagged: DataFrame, key: str = "user_id") -> DataFrame:
+    """Final running totals per (window, key) over the groups not discarded:
+    ``window_start, window_end, <key>, transaction_count, total_amount``."""
+    return (flagged.where(~F.col("late"))
+            .groupBy("window_start", "window_end", key)
+            .agg(F.sum("rows").alias("transaction_count"),
+                 F.sum("amount_total").alias("total_amount")))
 
 
-def change_log(flagged: DataFrame, key: str = "user_id", amount: str = "amount") -> DataFrame:
+def change_log(flagged: DataFrame, key: str = "user_id") -> DataFrame:
     """What ``update`` mode emits: for each micro-batch, the groups it
     changed with their totals so far. ``batch_start, window_start,
     window_end, <key>, transaction_count, total_amount``.
 
-    Totals are summed per (batch, window, key) first; the running sum then
-    runs over one group's batches only, so no group is ever large.
+    The running sum runs over one group's micro-batches only, so no
+    partition of the window function is ever large.
     """
-    per_batch = (flagged.where(~F.col("late"))
-                 .groupBy("batch_start", "window_start", "window_end", key)
-                 .agg(F.count(F.lit(1)).alias("_n"), F.sum(amount).alias("_t")))
     w = (Window.partitionBy("window_start", key).orderBy("batch_start")
          .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    return per_batch.select("batch_start", "window_start", "window_end", key,
-                            F.sum("_n").over(w).alias("transaction_count"),
-                            F.sum("_t").over(w).alias("total_amount"))
+    return (flagged.where(~F.col("late"))
+            .select("batch_start", "window_start", "window_end", key,
+                    F.sum("rows").over(w).alias("transaction_count"),
+                    F.sum("amount_total").over(w).alias("total_amount")))
 
 
 def closed_window_totals(totals: DataFrame, schedule: DataFrame, delay: str = "1 minute") -> DataFrame:

@@ -197,17 +197,22 @@ def top_users_by_amount(spark: SparkSession, tables_dir: str, k: int = 10) -> Da
     return top_users(transactions(spark, tables_dir), k)
 
 
-def _flagged(spark: SparkSession, tables_dir: str, period: str = "1 hour",
-             delay: str = "1 minute") -> tuple[DataFrame, DataFrame]:
-    tx = lateness.with_micro_batch(transactions(spark, tables_dir), "timestamp", period)
-    schedule = lateness.batch_schedule(tx, "event_time", delay)
-    return lateness.flag_late_rows(tx, schedule, "5 minutes"), schedule
+def _micro_batched(spark: SparkSession, tables_dir: str, period: str = "1 hour") -> DataFrame:
+    return lateness.with_micro_batch(transactions(spark, tables_dir), "timestamp", period)
+
+
+def _replayed_groups(spark: SparkSession, tables_dir: str,
+                     delay: str = "1 minute") -> tuple[DataFrame, DataFrame]:
+    groups = lateness.materialize(lateness.window_groups(_micro_batched(spark, tables_dir)))
+    schedule = lateness.batch_schedule(groups, "max_event_time", delay)
+    return lateness.flag_late_groups(groups, schedule), schedule
 
 
 def late_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Messages the one-minute watermark discards when the topic is replayed
     in hourly micro-batches of arrival time."""
-    flagged, _ = _flagged(spark, tables_dir)
+    tx = _micro_batched(spark, tables_dir)
+    flagged = lateness.flag_late_rows(tx, lateness.batch_schedule(tx))
     return flagged.where("late").select("partition", "offset", "user_id", "event_time",
                                         F.col("timestamp").alias("broker_ts"))
 
@@ -215,19 +220,19 @@ def late_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
 def window_totals_updates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The change log of the running five-minute totals: per hourly
     micro-batch, the groups it changed with their totals so far."""
-    flagged, _ = _flagged(spark, tables_dir)
+    flagged, _ = _replayed_groups(spark, tables_dir)
     return lateness.change_log(flagged).withColumnRenamed("batch_start", "batch_hour")
 
 
 def monitored_totals_replay(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The monitor's final totals, computed by replaying the watermark rule."""
-    flagged, _ = _flagged(spark, tables_dir)
+    flagged, _ = _replayed_groups(spark, tables_dir)
     return lateness.kept_totals(flagged)
 
 
 def closed_window_totals_replay(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The windows an append-mode monitor emits, by replaying the rule."""
-    flagged, schedule = _flagged(spark, tables_dir)
+    flagged, schedule = _replayed_groups(spark, tables_dir)
     return lateness.closed_window_totals(lateness.kept_totals(flagged), schedule)
 
 

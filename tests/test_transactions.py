@@ -214,3 +214,10 @@ def test_batch_without_event_times_still_counts(spark, workdir):
         q.awaitTermination()
     assert _as_rows(monitor_results(spark, out, "update")) == replayed
     assert ("00:00", "a", 1, 1.0) in replayed
+
+
+def test_console_sink_runs(spark, workdir):
+    topic = _fixture_topic(spark, workdir, upto=1)
+    (q,) = start_transaction_monitor(spark, topic, f"{workdir}/out", f"{workdir}/ck", console=True)
+    q.awaitTermination()
+    assert sum(p["numInputRows"] for p in q.recentProgress) == 3

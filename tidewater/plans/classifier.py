@@ -14,7 +14,7 @@ from tidewater.sources.files import read_table
 
 
 def labelled(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, "labelled_texts")
+    return read_table(spark, tables_dir, "labelled_texts", spread_rows=True)
 
 
 def classifier_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -311,13 +311,21 @@ def main(argv: list[str] | None = None) -> None:
                         help="processing-time interval, or available_now to stop when caught up")
     parser.add_argument("--errors", help="folder for messages that do not parse")
     parser.add_argument("--partitions", type=int, help="state partitions of a new checkpoint")
+    parser.add_argument("--console", action="store_true", help="print each batch instead of writing it")
     args = parser.parse_args(argv)
     spark = build_session("transaction-monitor")
     topic = Topic(args.topic, transport="kafka", servers=args.servers) if args.servers \
         else Topic(args.topic)
-    transaction_monitor_job(spark, topic, args.output, args.checkpoint, output_mode=args.mode,
-                            trigger=args.trigger, errors_dir=args.errors,
-                            partitions=args.partitions)
+    if args.console:
+        for q in start_transaction_monitor(spark, topic, args.output, args.checkpoint,
+                                           output_mode=args.mode, trigger=args.trigger,
+                                           errors_dir=args.errors, partitions=args.partitions,
+                                           console=True):
+            q.awaitTermination()
+    else:
+        transaction_monitor_job(spark, topic, args.output, args.checkpoint, output_mode=args.mode,
+                                trigger=args.trigger, errors_dir=args.errors,
+                                partitions=args.partitions)
     spark.stop()
 
 

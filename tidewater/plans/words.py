@@ -56,7 +56,7 @@ FROM (
 
 
 def text_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, "text_lines")
+    return read_table(spark, tables_dir, "text_lines", spread_rows=True)
 
 
 def line_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:

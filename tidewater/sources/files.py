@@ -39,9 +39,14 @@ def spread(df: DataFrame) -> DataFrame:
     return df
 
 
-def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """Read the Parquet table ``<tables_dir>/<name>.parquet`` (see :func:`spread`)."""
-    return spread(spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet"))
+def read_table(spark: SparkSession, tables_dir: str, name: str, spread_rows: bool = False) -> DataFrame:
+    """Read the Parquet table ``<tables_dir>/<name>.parquet``.
+
+    ``spread_rows`` applies :func:`spread`, worth it before expensive per-row
+    work (tokenising, parsing); joins and aggregations shuffle anyway.
+    """
+    df = spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
+    return spread(df) if spread_rows else df
 
 
 def read_text_lines(spark: SparkSession, path: str, line_sep: str | None = None) -> DataFrame:

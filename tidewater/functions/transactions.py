@@ -72,12 +72,16 @@ def epoch_to_timestamp(epoch: Column | str, unit: str = "ms") -> Column:
 
 
 def encode_transaction(user_id: Column, product_id: Column, amount: Column,
-                       event_time: Column) -> Column:
+                       event_time: Column | None = None, epoch_ms: Column | None = None) -> Column:
     """JSON text of a transaction: the amount rounded to two decimals (halves
-    away from zero) and the event time as epoch milliseconds."""
+    away from zero) and the time as epoch milliseconds, taken from an event
+    timestamp or given directly as ``epoch_ms``."""
+    if (event_time is None) == (epoch_ms is None):
+        raise ValueError("give exactly one of event_time and epoch_ms")
+    millis = F.unix_millis(event_time) if event_time is not None else epoch_ms.cast("bigint")
     return F.to_json(F.struct(
         user_id.alias("user_id"),
         product_id.alias("product_id"),
         F.round(amount, 2).alias("amount"),
-        F.unix_millis(event_time).alias("timestamp"),
+        millis.alias("timestamp"),
     ))

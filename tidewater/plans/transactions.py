@@ -261,13 +261,15 @@ def transaction_monitor_job(spark: SparkSession, topic: Topic, output_dir: str,
 
 def publish_transactions(transactions_df: DataFrame, topic: Topic, user_id: str = "user_id",
                          product_id: str = "product_id", amount: str = "amount",
-                         event_time: str = "event_time") -> None:
+                         event_time: str | None = "event_time",
+                         epoch_ms: str | None = None) -> None:
     """Publish transaction rows as JSON values keyed by user id (amount
-    rounded to two decimals, time in epoch milliseconds)."""
+    rounded to two decimals, time in epoch milliseconds from the
+    ``event_time`` timestamp, or from the ``epoch_ms`` integer if given)."""
+    when = {"epoch_ms": F.col(epoch_ms)} if epoch_ms else {"event_time": F.col(event_time)}
     messages = transactions_df.select(
         F.col(user_id).alias("key"),
-        encode_transaction(F.col(user_id), F.col(product_id), F.col(amount),
-                           F.col(event_time)).alias("value"))
+        encode_transaction(F.col(user_id), F.col(product_id), F.col(amount), **when).alias("value"))
     publish(messages, topic, "key", "value")
 
 

@@ -1,4 +1,3 @@
-from pyspark.sql import functions as F
 
 from tidewater.operators.reports import (mean_by, retail_report_measures, retail_report_rows,
                                          top_by_total, total_by)

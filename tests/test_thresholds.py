@@ -1,6 +1,5 @@
 import re
 
-from pyspark.sql import functions as F
 
 from tidewater.functions.numbers import decimal_number, truncated_integer
 from tidewater.operators.thresholds import counts_above, csv_rows_from_lines, rows_above

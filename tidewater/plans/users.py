@@ -12,7 +12,6 @@ import argparse
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tidewater.session import build_session, scratch_path
 from tidewater.sources.catalog import (append_rows, ensure_database, ensure_table, rows_over,

@@ -112,9 +112,11 @@ def _start_instant_path(checkpoint: str) -> str:
     return f"{checkpoint.rstrip('/')}/start_position"
 
 
-def _start_instant(spark: SparkSession, checkpoint: str) -> dt.datetime:
-    """The instant recorded at the first start under this checkpoint; the
-    current time is recorded when there is none yet."""
+def _start_instant(spark: SparkSession, topic: Topic, checkpoint: str) -> dt.datetime:
+    """The position recorded at the first start under this checkpoint: the
+    modification time of the newest segment present then (so only the file
+    system's clock is compared with itself). Recorded once, read back on
+    every restart."""
     path = _start_instant_path(checkpoint)
     try:
         row = spark.read.parquet(path).first()
@@ -122,7 +124,11 @@ def _start_instant(spark: SparkSession, checkpoint: str) -> dt.datetime:
         row = None
     if row is not None:
         return row["start"]
-    start = dt.datetime.now(dt.timezone.utc)
+    reader = spark.read.schema(_segment_schema(spark, topic))
+    if topic.glob:
+        reader = reader.option("pathGlobFilter", topic.glob)
+    newest = reader.parquet(topic.name).agg(F.max("_metadata.file_modification_time")).first()[0]
+    start = newest or dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)
     spark.createDataFrame([(start,)], "start timestamp").coalesce(1).write.mode("ignore").parquet(path)
     return spark.read.parquet(path).first()["start"]
 
@@ -136,7 +142,8 @@ def stream_topic(spark: SparkSession, topic: Topic, starting: str = "earliest",
     ``starting`` is ``earliest`` or ``latest``; it applies to a first start
     only, a restart resumes from ``checkpoint``. ``latest`` on the files
     transport skips the segments that existed when the checkpoint was
-    created, which needs the checkpoint location.
+    created (those not newer than the newest segment then), which needs the
+    checkpoint location.
     """
     if starting not in ("earliest", "latest"):
         raise ValueError("starting must be 'earliest' or 'latest'")
@@ -155,7 +162,7 @@ def stream_topic(spark: SparkSession, topic: Topic, starting: str = "earliest",
     if starting == "latest":
         if checkpoint is None:
             raise ValueError("starting='latest' on the files transport needs a checkpoint")
-        start = _start_instant(spark, checkpoint)
+        start = _start_instant(spark, topic, checkpoint)
         df = df.where(F.col("_metadata.file_modification_time") > F.lit(start))
     return _standard_columns(df, topic)
 

@@ -74,7 +74,9 @@ def retail_report_rows(measures: DataFrame, top: int = 5) -> DataFrame:
     """Positions for the long-form reports of :func:`retail_report_measures`:
     every category and country, and the ``top`` products.
 
-    ``report, group_value, measure, position``.
+    ``report, group_value, measure, position``. The measures are read twice
+    (full reports and top-k), so pass a cached or materialised table when
+    they come from a large input.
     """
     full = measures.where(F.col("report") != "top_products")
     full = positions_within(full, "report", "measure", ["group_value"])

@@ -118,7 +118,10 @@ def retail_report_job(spark: SparkSession, source: str, destination: str,
     the small aggregated table is cached while the reports are written.
     """
     sales = read_csv(spark, source, schema=schema, infer_schema=infer_schema and schema is None)
-    rows = retail_report_rows(retail_report_measures(sales), top=top).persist()
+    # The aggregated measures (one row per group) are cached: every report,
+    # its preview and the top-k all read them, so the export is scanned once.
+    measures = retail_report_measures(sales).persist()
+    rows = retail_report_rows(measures, top=top)
     try:
         parts = []
         for report, group, measure in RETAIL_REPORTS:
@@ -134,7 +137,7 @@ def retail_report_job(spark: SparkSession, source: str, destination: str,
                 F.lit(report).alias("report"), F.col(group).alias("group_value"),
                 F.col(measure).alias("measure"), "position"))
     finally:
-        rows.unpersist()
+        measures.unpersist()
     result = parts[0]
     for p in parts[1:]:
         result = result.unionByName(p)

@@ -68,14 +68,17 @@ def test_parse_is_strict_about_json_types(spark):
               '{"user_id":" U1","amount":"NaN","timestamp":"12"}',
               '{"user_id":"u1","product_id":"p","amount":1',
               "{'user_id':'u1'}", "[1,2]", "heartbeat 42", None,
-              '{"user_id":null,"product_id":{"a":1},"amount":7,"timestamp":1700000000}']
+              '{"user_id":null,"product_id":{"a":1},"amount":7,"timestamp":1700000000}',
+              '{"user_id":"u1","product_id":"p","amount":1,"timestamp":2} tail',
+              ' \n{"user_id":"u2","product_id":"p","amount":1,"timestamp":2}\n ']
     df = spark.createDataFrame([(v,) for v in values], "v string")
     got = [tuple(r) for r in df.select(parse_transaction("v").alias("t")).select("t.*").collect()]
     assert got == [("u1", "p", 1.5, 1700000000000), (None, None, None, None),
                    (" U1", None, None, None), (None, None, None, None),
                    (None, None, None, None), (None, None, None, None),
                    (None, None, None, None), (None, None, None, None),
-                   (None, None, 7.0, 1700000000)]
+                   (None, None, 7.0, 1700000000), (None, None, None, None),
+                   ("u2", "p", 1.0, 2)]
 
 
 def test_decode_event_time_units_and_errors(spark):

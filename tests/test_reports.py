@@ -81,3 +81,12 @@ def test_report_job_writes_quoted_csv_per_report(spark, workdir):
     assert again.count() == first_count
     cat = read_report(spark, f"{workdir}/out/profit_by_category", "category", "total_profit")
     assert [r.category for r in cat.orderBy("position").collect()] == ["Accessories", None, "bikes"]
+
+
+def test_global_positions_number_rows_across_partitions(spark):
+    from tidewater.operators.ranking import global_positions
+    rows = [(f"k{i:04d}", float(i % 37)) for i in range(2000)] + [(None, None), ("z", None)]
+    df = spark.createDataFrame(rows, "key string, m double").repartition(7)
+    got = [(r.key, r.position) for r in global_positions(df, "m", ["key"]).collect()]
+    expected = sorted(rows, key=lambda r: (r[1] is None, -(r[1] or 0), r[0] is not None, r[0] or ""))
+    assert sorted(got, key=lambda r: r[1]) == [(k, i + 1) for i, (k, _) in enumerate(expected)]

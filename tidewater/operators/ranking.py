@@ -33,12 +33,35 @@ def top_k(df: DataFrame, measure: str, keys: Sequence[str], k: int,
     return best.withColumn(rank_col, F.row_number().over(Window.orderBy(*order)))
 
 
-def positions_within(df: DataFrame, group: str, measure: str, keys: Sequence[str],
-                     position_col: str = "position") -> DataFrame:
-    """Number the rows of each ``group`` by :func:`report_order`.
+# monotonically_increasing_id() puts the partition index above bit 33 and
+# the row's index within its partition below.
+_ROW_BITS = 33
 
-    Meant for aggregated reports, whose groups hold one row per distinct key
-    value (categories, countries), not for raw data.
+
+def global_positions(df: DataFrame, measure: str, keys: Sequence[str],
+                     position_col: str = "position", max_broadcast_partitions: int = 100_000
+                     ) -> DataFrame:
+    """Number all rows 1, 2, ... by :func:`report_order` without bringing
+    them into one task.
+
+    A distributed range sort orders the rows; an id taken right after the
+    sort grows within each sorted partition. Counting the rows of each
+    partition gives a small table (one row per partition) whose running sum
+    is each partition's offset; it is broadcast after its size is counted.
+    The sorted rows are materialised once, so both uses see the same ids;
+    this runs jobs when called.
     """
-    w = Window.partitionBy(group).orderBy(*report_order(measure, keys))
-    return df.withColumn(position_col, F.row_number().over(w))
+    order = report_order(measure, keys)
+    ids = df.orderBy(*order).withColumn("_id", F.monotonically_increasing_id())
+    ids = ids.withColumn("_part", F.shiftright(F.col("_id"), _ROW_BITS)) \
+             .withColumn("_row", F.col("_id").bitwiseAND(F.lit((1 << _ROW_BITS) - 1)))
+    ids = ids.checkpoint(eager=True)
+    counts = ids.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
+    w = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select("_part", F.coalesce(F.sum("_n").over(w), F.lit(0)).alias("_offset"))
+    offsets = offsets.checkpoint(eager=True)
+    if offsets.count() <= max_broadcast_partitions:
+        offsets = F.broadcast(offsets)
+    numbered = ids.join(offsets, "_part").withColumn(
+        position_col, (F.col("_offset") + F.col("_row") + 1).cast("int"))
+    return numbered.drop("_id", "_part", "_row", "_offset")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidewater.operators.ranking import ordered_report, positions_within, top_k
+from tidewater.operators.ranking import global_positions, ordered_report, top_k
 
 
 def total_by(df: DataFrame, key: str, value: str, out: str) -> DataFrame:
@@ -78,9 +78,12 @@ def retail_report_rows(measures: DataFrame, top: int = 5) -> DataFrame:
     (full reports and top-k), so pass a cached or materialised table when
     they come from a large input.
     """
-    full = measures.where(F.col("report") != "top_products")
-    full = positions_within(full, "report", "measure", ["group_value"])
+    cols = ["report", "group_value", "measure", F.col("position").cast("int").alias("position")]
+    parts = []
+    for report in ("profit_by_category", "avg_profit_by_country"):
+        rows = measures.where(F.col("report") == report)
+        parts.append(global_positions(rows, "measure", ["group_value"]).select(*cols))
     products = top_k(measures.where(F.col("report") == "top_products"), "measure",
                      ["group_value"], top, rank_col="position")
-    cols = ["report", "group_value", "measure", F.col("position").cast("int").alias("position")]
-    return full.select(*cols).unionByName(products.select(*cols))
+    parts.append(products.select(*cols))
+    return parts[0].unionByName(parts[1]).unionByName(parts[2])

@@ -1,4 +1,4 @@
-"""Run reference SQL with DuckDB over a tables folder and compare results
+"""Run result-stating SQL with DuckDB over a tables folder and compare results
 with a Spark DataFrame, ignoring row order."""
 
 from __future__ import annotations

@@ -1,4 +1,4 @@
-"""Library queries compared with their reference SQL (DuckDB) over the
+"""Library queries compared with the SQL that states their result (run by DuckDB) over the
 sample tables and over the copy with nulls, repeats and odd values."""
 
 import pytest

@@ -47,7 +47,8 @@ def global_positions(df: DataFrame, measure: str, keys: Sequence[str],
     A distributed range sort orders the rows; an id taken right after the
     sort grows within each sorted partition. Counting the rows of each
     partition gives a small table (one row per partition) whose running sum
-    is each partition's offset; it is broadcast after its size is counted.
+    is each partition's offset; it is broadcast when the partition count,
+    its size bound, allows.
     The sorted rows are materialised once, so both uses see the same ids;
     this runs jobs when called.
     """
@@ -59,8 +60,9 @@ def global_positions(df: DataFrame, measure: str, keys: Sequence[str],
     counts = ids.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
     w = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select("_part", F.coalesce(F.sum("_n").over(w), F.lit(0)).alias("_offset"))
-    offsets = offsets.checkpoint(eager=True)
-    if offsets.count() <= max_broadcast_partitions:
+    # One offset per partition of the sorted rows: the bound is known
+    # without running anything.
+    if ids.rdd.getNumPartitions() <= max_broadcast_partitions:
         offsets = F.broadcast(offsets)
     numbered = ids.join(offsets, "_part").withColumn(
         position_col, (F.col("_offset") + F.col("_row") + 1).cast("int"))

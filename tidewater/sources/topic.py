@@ -22,6 +22,7 @@ from __future__ import annotations
 import datetime as dt
 from dataclasses import dataclass, field
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -120,8 +121,8 @@ def _start_instant(spark: SparkSession, topic: Topic, checkpoint: str) -> dt.dat
     path = _start_instant_path(checkpoint)
     try:
         row = spark.read.parquet(path).first()
-    except Exception:  # no recorded position yet
-        row = None
+    except AnalysisException:
+        row = None  # no recorded position yet
     if row is not None:
         return row["start"]
     reader = spark.read.schema(_segment_schema(spark, topic))

@@ -15,6 +15,7 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import HashingTF, StopWordsRemover, Tokenizer
 from pyspark.ml.functions import vector_to_array
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -22,9 +23,10 @@ NUM_FEATURES = 1000
 MAX_ITER = 10
 REG_PARAM = 0.01
 
-# Storage layout of an MLlib vector, used to read a sparse vector's indices
-# and values without expanding it to all buckets.
-_VECTOR_FIELDS = "v struct<type: tinyint, size: int, indices: array<int>, values: array<double>>"
+# Storage layout of an MLlib vector (type, size, indices, values), used to
+# read a sparse vector's indices and values without expanding it to all
+# buckets.
+_VECTOR_FIELDS = f"v {VectorUDT().sqlType().simpleString()}"
 
 
 def with_text(df: DataFrame, text: str = "text") -> DataFrame:

@@ -10,6 +10,7 @@ from tidewater.operators import lateness
 from tidewater.operators.transactions import (decode_transactions, epoch_window_totals,
                                               parse_errors, top_users_by_amount, window_totals)
 from tidewater.plans.transactions import publish_transactions, read_published_transactions
+from tidewater.session import materialize
 from tidewater.sources.topic import FILES_SCHEMA, Topic
 from tidewater.streaming.monitor import monitor_results, start_transaction_monitor
 
@@ -124,7 +125,7 @@ def test_top_users_skip_null_users(spark):
 def _replay(spark, topic):
     msgs = spark.read.schema(FILES_SCHEMA).parquet(topic.name)
     tx = lateness.with_micro_batch(decode_transactions(msgs), "timestamp", "1 hour")
-    groups = lateness.materialize(lateness.window_groups(tx))
+    groups = materialize(lateness.window_groups(tx))
     schedule = lateness.batch_schedule(groups, "max_event_time")
     rows = lateness.flag_late_rows(tx, lateness.batch_schedule(tx))
     return rows, lateness.flag_late_groups(groups, schedule), schedule

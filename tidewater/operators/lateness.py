@@ -28,6 +28,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tidewater.session import materialize
+
 
 # A batch schedule larger than this many rows is joined without broadcasting.
 MAX_BROADCAST_BATCHES = 200_000
@@ -40,7 +42,7 @@ def _interval(text: str):
 def bounded_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
     """Materialise a small derived table in the checkpoint folder and mark it
     for broadcast only if its counted size is within ``max_rows``."""
-    materialised = df.checkpoint(eager=True)
+    materialised = materialize(df)
     if materialised.count() <= max_rows:
         return F.broadcast(materialised)
     return materialised
@@ -62,12 +64,6 @@ def tumbling_window(time_col: str, duration: str) -> tuple[Column, Column]:
     return start, start + _interval(duration)
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Write a derived table to the checkpoint folder and continue from it,
-    so that it is computed once however often it is used."""
-    return df.checkpoint(eager=True)
-
-
 def window_groups(tx: DataFrame, duration: str = "5 minutes", key: str = "user_id",
                   amount: str = "amount", time_col: str = "event_time") -> DataFrame:
     """Partial totals per (micro-batch, window, key): ``batch_start,

@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tidewater.session import materialize
+
 
 def report_order(measure: str, keys: Sequence[str]) -> list[Column]:
     """Measure descending with nulls last, then the keys ascending: a total
@@ -56,7 +58,7 @@ def global_positions(df: DataFrame, measure: str, keys: Sequence[str],
     ids = df.orderBy(*order).withColumn("_id", F.monotonically_increasing_id())
     ids = ids.withColumn("_part", F.shiftright(F.col("_id"), _ROW_BITS)) \
              .withColumn("_row", F.col("_id").bitwiseAND(F.lit((1 << _ROW_BITS) - 1)))
-    ids = ids.checkpoint(eager=True)
+    ids = materialize(ids)
     counts = ids.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
     w = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select("_part", F.coalesce(F.sum("_n").over(w), F.lit(0)).alias("_offset"))

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.operators import classifier as clf
-from tidewater.session import build_session, scratch_path
+from tidewater.session import build_session, materialize, scratch_path
 from tidewater.sources.files import read_table
 
 
@@ -43,7 +43,8 @@ def train_and_evaluate(spark: SparkSession, data: DataFrame, model_path: str,
     test = data.where(F.col(split) == "test")
     model = clf.fit(train)
     clf.save_model(model, model_path)
-    scored = clf.score(model, test, id_col)
+    # Scored once: the accuracy report and the returned scores share it.
+    scored = materialize(clf.score(model, test, id_col))
     acc = clf.accuracy(scored)
     if report:
         row = acc.first()

@@ -21,7 +21,7 @@ from tidewater.operators.transactions import (decode_transactions, decoded_messa
                                               epoch_window_totals, parse_errors,
                                               top_users_by_amount as top_users, window_totals as
                                               windowed)
-from tidewater.session import build_session, scratch_path
+from tidewater.session import build_session, materialize, scratch_path
 from tidewater.sources.topic import Topic, publish, read_topic, recorded_topic
 from tidewater.streaming.monitor import monitor_results, start_transaction_monitor
 
@@ -203,7 +203,7 @@ def _micro_batched(spark: SparkSession, tables_dir: str, period: str = "1 hour")
 
 def _replayed_groups(spark: SparkSession, tables_dir: str,
                      delay: str = "1 minute") -> tuple[DataFrame, DataFrame]:
-    groups = lateness.materialize(lateness.window_groups(_micro_batched(spark, tables_dir)))
+    groups = materialize(lateness.window_groups(_micro_batched(spark, tables_dir)))
     schedule = lateness.batch_schedule(groups, "max_event_time", delay)
     return lateness.flag_late_groups(groups, schedule), schedule
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on: UTC session time (windows and day boundaries
 # are UTC) and adaptive execution, which coalesces small shuffles and turns a
@@ -58,3 +58,11 @@ def checkpoint_root(spark: SparkSession) -> str:
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A new, not yet existing path under the checkpoint root, unique per call."""
     return f"{checkpoint_root(spark).rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Write a derived table to the checkpoint folder and continue from it,
+    so that it is computed once however often it is used, and a lost
+    executor does not force recomputing its lineage. Runs a job."""
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)

@@ -314,6 +314,8 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--errors", help="folder for messages that do not parse")
     parser.add_argument("--partitions", type=int, help="state partitions of a new checkpoint")
     parser.add_argument("--console", action="store_true", help="print each batch instead of writing it")
+    parser.add_argument("--time-unit", default="ms", choices=["ms", "s"],
+                        help="unit of the wire timestamp (s reads it as epoch seconds)")
     args = parser.parse_args(argv)
     spark = build_session("transaction-monitor")
     topic = Topic(args.topic, transport="kafka", servers=args.servers) if args.servers \
@@ -322,12 +324,12 @@ def main(argv: list[str] | None = None) -> None:
         for q in start_transaction_monitor(spark, topic, args.output, args.checkpoint,
                                            output_mode=args.mode, trigger=args.trigger,
                                            errors_dir=args.errors, partitions=args.partitions,
-                                           console=True):
+                                           time_unit=args.time_unit, console=True):
             q.awaitTermination()
     else:
         transaction_monitor_job(spark, topic, args.output, args.checkpoint, output_mode=args.mode,
                                 trigger=args.trigger, errors_dir=args.errors,
-                                partitions=args.partitions)
+                                partitions=args.partitions, time_unit=args.time_unit)
     spark.stop()
 
 

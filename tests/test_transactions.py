@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from tidewater.functions.transactions import encode_transaction, parse_transaction
 from tidewater.operators import lateness
 from tidewater.operators.transactions import (decode_transactions, epoch_window_totals,
-                                              parse_errors, top_users_by_amount, window_totals)
+                                              parse_error_reasons, parse_errors,
+                                              top_users_by_amount, window_totals)
 from tidewater.plans.transactions import publish_transactions, read_published_transactions
 from tidewater.session import materialize
 from tidewater.sources.topic import FILES_SCHEMA, Topic
@@ -225,3 +226,21 @@ def test_console_sink_runs(spark, workdir):
     (q,) = start_transaction_monitor(spark, topic, f"{workdir}/out", f"{workdir}/ck", console=True)
     q.awaitTermination()
     assert sum(p["numInputRows"] for p in q.recentProgress) == 3
+
+
+def test_parse_error_reasons(spark):
+    # made-up message values for the test, each failing in its own way
+    values = [None, "heartbeat 7", '{"user_id":"u1"} tail', "[1, 2]",
+              '{"product_id":"p","amount":1,"timestamp":5}',
+              '{"user_id":"u","product_id":7,"amount":1,"timestamp":5}',
+              '{"user_id":"u","product_id":"p","amount":"1","timestamp":5}',
+              '{"user_id":"u","product_id":"p","amount":1}',
+              '{"user_id":"u","product_id":"p","amount":1,"timestamp":5}']
+    rows = [(0, i, None, None if v is None else bytearray(v.encode()), BASE) for i, v in enumerate(values)]
+    msgs = spark.createDataFrame(rows, FILES_SCHEMA)
+    decoded = decode_transactions(msgs, keep=("offset",), raw="raw_value")
+    errors = decoded.where("user_id IS NULL OR product_id IS NULL OR amount IS NULL OR timestamp_value IS NULL")
+    got = [r.reason for r in parse_error_reasons(errors).orderBy("offset").collect()]
+    assert got == ["null value", "not a JSON object", "not a JSON object", "not a JSON object",
+                   "missing or mistyped user_id", "missing or mistyped product_id",
+                   "missing or mistyped amount", "missing or mistyped timestamp"]

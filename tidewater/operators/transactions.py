@@ -59,6 +59,22 @@ def parse_errors(messages: DataFrame, value: str = "value",
     return decoded.where(incomplete).select(*keep, "raw_value")
 
 
+def parse_error_reasons(errors: DataFrame, raw: str = "raw_value") -> DataFrame:
+    """Why each quarantined message failed: ``reason`` is ``null value``,
+    ``not a JSON object`` or ``missing or mistyped <field>`` (the first such
+    field). ``errors`` holds the decoded fields and the raw text; the
+    object test parses only these failed messages again."""
+    text = F.col(raw)
+    whole = F.btrim(text, F.lit(" \t\n\r")).endswith("}")
+    is_object = whole & F.coalesce(
+        F.schema_of_variant(F.try_parse_json(text)).startswith("OBJECT"), F.lit(False))
+    reason = F.when(text.isNull(), F.lit("null value")).when(~is_object, F.lit("not a JSON object"))
+    for field, col in (("user_id", "user_id"), ("product_id", "product_id"), ("amount", "amount"),
+                       ("timestamp", "timestamp_value")):
+        reason = reason.when(F.col(col).isNull(), F.lit(f"missing or mistyped {field}"))
+    return errors.withColumn("reason", reason)
+
+
 def window_totals(tx: DataFrame, duration: str = "5 minutes", key: str = "user_id",
                   time_col: str = "event_time", amount: str = "amount") -> DataFrame:
     """Count and amount total per key in tumbling event-time windows aligned

@@ -18,7 +18,8 @@ from tidewater.functions.transactions import encode_transaction, parse_transacti
 from tidewater.functions.text import utf8_text
 from tidewater.operators import lateness
 from tidewater.operators.transactions import (decode_transactions, decoded_messages,
-                                              epoch_window_totals, parse_errors,
+                                              epoch_window_totals,
+                                              parse_error_reasons, parse_errors,
                                               top_users_by_amount as top_users, window_totals as
                                               windowed)
 from tidewater.session import build_session, materialize, scratch_path
@@ -137,6 +138,43 @@ WHERE window_end <= (SELECT MAX(make_timestamp(ts_value * 1000)) FROM ({DECODED_
 """
 
 
+LATE_TRANSACTIONS_BY_HOUR_SQL = f"""
+WITH rows AS (
+  SELECT d.*, time_bucket(INTERVAL '1 hour', timezone('UTC', broker_ts)) AS batch_start,
+         make_timestamp(ts_value * 1000) AS event_time
+  FROM ({DECODED_TRANSACTIONS_SQL}) d
+), batches AS (
+  SELECT batch_start, MAX(event_time) AS batch_max FROM rows GROUP BY 1
+), schedule AS (
+  SELECT batch_start,
+         MAX(batch_max) OVER (ORDER BY batch_start ROWS BETWEEN UNBOUNDED PRECEDING AND 2 PRECEDING)
+           - INTERVAL '1 minute' AS drop_threshold
+  FROM batches
+)
+SELECT r.batch_start AS batch_hour, COUNT(*) AS messages,
+       COUNT(*) FILTER (WHERE r.event_time IS NULL) AS without_event_time,
+       COUNT(*) FILTER (WHERE time_bucket(INTERVAL '5 minutes', r.event_time) + INTERVAL '5 minutes'
+                              <= s.drop_threshold) AS late,
+       s.drop_threshold
+FROM rows r JOIN schedule s USING (batch_start)
+GROUP BY r.batch_start, s.drop_threshold
+"""
+
+TRANSACTION_PARSE_ERROR_SUMMARY_SQL = f"""
+SELECT CASE WHEN raw_value IS NULL THEN 'null value'
+            WHEN NOT COALESCE(CASE WHEN json_valid(raw_value) THEN json_type(raw_value) = 'OBJECT' END, FALSE)
+              THEN 'not a JSON object'
+            WHEN user_id IS NULL THEN 'missing or mistyped user_id'
+            WHEN product_id IS NULL THEN 'missing or mistyped product_id'
+            WHEN amount IS NULL THEN 'missing or mistyped amount'
+            ELSE 'missing or mistyped timestamp' END AS reason,
+       COUNT(*) AS messages
+FROM ({DECODED_TRANSACTIONS_SQL})
+WHERE user_id IS NULL OR product_id IS NULL OR amount IS NULL OR ts_value IS NULL
+GROUP BY 1
+"""
+
+
 def transaction_topic(tables_dir: str) -> Topic:
     """The recorded transaction topic inside a tables folder."""
     return recorded_topic(tables_dir, glob=f"{TRANSACTION_TABLE}.parquet")
@@ -217,6 +255,37 @@ def late_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
                                         F.col("timestamp").alias("broker_ts"))
 
 
+def late_transactions_by_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per hourly micro-batch of the replay: ``batch_hour, messages,
+    without_event_time, late, drop_threshold`` -- how much input each batch
+    brought and how much of it the watermark discarded. Two passes: one
+    per-batch aggregate (kept in the checkpoint folder) and the flagging."""
+    tx = _micro_batched(spark, tables_dir)
+    per_batch = materialize(tx.groupBy("batch_start").agg(
+        F.max("event_time").alias("max_event_time"),
+        F.count(F.lit(1)).alias("messages"),
+        F.count_if(F.col("event_time").isNull()).alias("without_event_time")))
+    schedule = lateness.batch_schedule(per_batch, "max_event_time")
+    flagged = lateness.flag_late_rows(tx, schedule)
+    late = flagged.groupBy("batch_start").agg(F.sum(F.col("late").cast("long")).alias("late"))
+    return (per_batch.join(late, "batch_start", "left")
+                     .join(schedule.select("batch_start", "drop_threshold"), "batch_start")
+                     .select(F.col("batch_start").alias("batch_hour"), "messages",
+                             "without_event_time",
+                             F.coalesce(F.col("late"), F.lit(0)).cast("long").alias("late"),
+                             "drop_threshold"))
+
+
+def transaction_parse_error_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quarantined messages counted by the reason they failed to parse:
+    ``reason, messages``."""
+    decoded = decode_transactions(transaction_messages(spark, tables_dir), keep=(), raw="raw_value")
+    errors = decoded.where(F.col("user_id").isNull() | F.col("product_id").isNull()
+                           | F.col("amount").isNull() | F.col("timestamp_value").isNull())
+    return (parse_error_reasons(errors).groupBy("reason")
+            .agg(F.count(F.lit(1)).alias("messages")))
+
+
 def window_totals_updates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The change log of the running five-minute totals: per hourly
     micro-batch, the groups it changed with their totals so far."""

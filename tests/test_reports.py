@@ -90,3 +90,13 @@ def test_global_positions_number_rows_across_partitions(spark):
     got = [(r.key, r.position) for r in global_positions(df, "m", ["key"]).collect()]
     expected = sorted(rows, key=lambda r: (r[1] is None, -(r[1] or 0), r[0] is not None, r[0] or ""))
     assert sorted(got, key=lambda r: r[1]) == [(k, i + 1) for i, (k, _) in enumerate(expected)]
+
+
+def test_global_positions_restart_per_group(spark):
+    from tidewater.operators.ranking import global_positions
+    rows = [("g1" if i % 3 else "g2", f"k{i:03d}", float(i % 11)) for i in range(300)]
+    df = spark.createDataFrame(rows, "g string, key string, m double").repartition(5)
+    got = {(r.g, r.key): r.position for r in global_positions(df, "m", ["key"], group="g").collect()}
+    for g in ("g1", "g2"):
+        ordered = sorted((r for r in rows if r[0] == g), key=lambda r: (-r[2], r[1]))
+        assert [got[(g, r[1])] for r in ordered] == list(range(1, len(ordered) + 1))

@@ -41,8 +41,8 @@ _ROW_BITS = 33
 
 
 def global_positions(df: DataFrame, measure: str, keys: Sequence[str],
-                     position_col: str = "position", max_broadcast_partitions: int = 100_000
-                     ) -> DataFrame:
+                     position_col: str = "position", max_broadcast_partitions: int = 100_000,
+                     group: str | None = None) -> DataFrame:
     """Number all rows 1, 2, ... by :func:`report_order` without bringing
     them into one task.
 
@@ -53,8 +53,12 @@ def global_positions(df: DataFrame, measure: str, keys: Sequence[str],
     its size bound, allows.
     The sorted rows are materialised once, so both uses see the same ids;
     this runs jobs when called.
+
+    With ``group``, numbering restarts at 1 in each group: the rows are
+    sorted by group first, and each group's first global position (one row
+    per group) is subtracted.
     """
-    order = report_order(measure, keys)
+    order = ([F.asc(group)] if group else []) + report_order(measure, keys)
     ids = df.orderBy(*order).withColumn("_id", F.monotonically_increasing_id())
     ids = ids.withColumn("_part", F.shiftright(F.col("_id"), _ROW_BITS)) \
              .withColumn("_row", F.col("_id").bitwiseAND(F.lit((1 << _ROW_BITS) - 1)))
@@ -67,5 +71,10 @@ def global_positions(df: DataFrame, measure: str, keys: Sequence[str],
     if ids.rdd.getNumPartitions() <= max_broadcast_partitions:
         offsets = F.broadcast(offsets)
     numbered = ids.join(offsets, "_part").withColumn(
-        position_col, (F.col("_offset") + F.col("_row") + 1).cast("int"))
-    return numbered.drop("_id", "_part", "_row", "_offset")
+        "_global", F.col("_offset") + F.col("_row") + 1)
+    if group:
+        starts = numbered.groupBy(group).agg(F.min("_global").alias("_start"))
+        numbered = numbered.join(starts, group, "left").withColumn(
+            "_global", F.col("_global") - F.col("_start") + 1)
+    numbered = numbered.withColumn(position_col, F.col("_global").cast("int"))
+    return numbered.drop("_id", "_part", "_row", "_offset", "_global", "_start")

@@ -79,11 +79,8 @@ def retail_report_rows(measures: DataFrame, top: int = 5) -> DataFrame:
     they come from a large input.
     """
     cols = ["report", "group_value", "measure", F.col("position").cast("int").alias("position")]
-    parts = []
-    for report in ("profit_by_category", "avg_profit_by_country"):
-        rows = measures.where(F.col("report") == report)
-        parts.append(global_positions(rows, "measure", ["group_value"]).select(*cols))
+    full = global_positions(measures.where(F.col("report") != "top_products"), "measure",
+                            ["group_value"], group="report")
     products = top_k(measures.where(F.col("report") == "top_products"), "measure",
                      ["group_value"], top, rank_col="position")
-    parts.append(products.select(*cols))
-    return parts[0].unionByName(parts[1]).unionByName(parts[2])
+    return full.select(*cols).unionByName(products.select(*cols))

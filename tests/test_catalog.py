@@ -19,3 +19,16 @@ def test_load_select_filter_and_rerun(spark, workdir):
     assert everything.count() == 10
     plan = rows_over(spark, f"{db}.users", "age", 26)._jdf.queryExecution().executedPlan().toString()
     assert "PushedFilters: [IsNotNull(age), GreaterThan(age,26)]" in plan
+
+
+def test_database_can_be_made_current(spark, workdir):
+    from tidewater.sources.catalog import ensure_database, ensure_table, select_all
+    before = spark.catalog.currentDatabase()
+    try:
+        ensure_database(spark, "current_test_db", f"{workdir}/cdb", make_current=True)
+        assert spark.catalog.currentDatabase() == "current_test_db"
+        ensure_table(spark, "t", "id BIGINT")
+        ensure_table(spark, "t", "id BIGINT")
+        assert select_all(spark, "current_test_db.t").count() == 0
+    finally:
+        spark.catalog.setCurrentDatabase(before)

@@ -11,12 +11,16 @@ def quote_identifier(name: str) -> str:
     return ".".join("`" + part.replace("`", "``") + "`" for part in name.split("."))
 
 
-def ensure_database(spark: SparkSession, database: str, location: str | None = None) -> None:
-    """Create the database when absent; an existing one is kept as it is."""
+def ensure_database(spark: SparkSession, database: str, location: str | None = None,
+                    make_current: bool = False) -> None:
+    """Create the database when absent; an existing one is kept as it is.
+    ``make_current`` also switches the session to it (``USE``)."""
     sql = f"CREATE DATABASE IF NOT EXISTS {quote_identifier(database)}"
     if location:
         sql += " LOCATION '" + location.replace("'", "\\'") + "'"
     spark.sql(sql)
+    if make_current:
+        spark.catalog.setCurrentDatabase(database)
 
 
 def ensure_table(spark: SparkSession, table: str, columns_ddl: str,

@@ -6,12 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidewater.functions.text import utf8_text
-from tidewater.functions.transactions import (TRANSACTION_FIELDS, epoch_to_timestamp,
-                                              json_string, wire_fields)
+from tidewater.functions.transactions import epoch_to_timestamp, json_string, wire_fields
 from tidewater.operators.ranking import top_k
 
-TOTAL_COLUMNS = ("transaction_count", "total_amount")
-
 
 def decoded_messages(messages: DataFrame, key: str | None = "key", value: str = "value",
                      keep: tuple[str, ...] = ("partition", "offset", "timestamp")) -> DataFrame:
@@ -126,7 +123,3 @@ def complete_transactions(tx: DataFrame) -> DataFrame:
         cond = cond & F.col(c).isNotNull()
     return tx.where(cond)
 
-
-__all__ = ["TRANSACTION_FIELDS", "TOTAL_COLUMNS", "decoded_messages", "decode_transactions",
-           "parse_errors", "window_totals", "epoch_window_totals", "top_users_by_amount",
-           "complete_transactions"]

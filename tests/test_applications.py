@@ -40,3 +40,18 @@ def test_retail_report_application(spark, workdir):
     assert "Rack, big" in done.stdout
     top = spark.read.text(f"{workdir}/reports/top_products").collect()
     assert [r.value for r in top] == ["Product,total_quantity,position", '"Rack, big",16.0,1']
+
+
+def test_land_and_count_application(spark, data_root, workdir):
+    from tidewater.plans.landing import threshold_counts
+    tables = f"{data_root}/odd"
+    done = _run("tidewater.plans.landing", tables, f"{workdir}/landing", f"{workdir}/ck",
+                f"{workdir}/counts", "--recorded-table", "category_lines")
+    assert done.returncode == 0, done.stderr[-2000:]
+    written = {r.category: r["count"] for r in spark.read.parquet(f"{workdir}/counts").collect()}
+    assert written == {r.category: r["count"] for r in threshold_counts(spark, tables).collect()}
+    rerun = _run("tidewater.plans.landing", tables, f"{workdir}/landing", f"{workdir}/ck",
+                 f"{workdir}/counts", "--recorded-table", "category_lines")
+    assert rerun.returncode == 0, rerun.stderr[-2000:]
+    again = {r.category: r["count"] for r in spark.read.parquet(f"{workdir}/counts").collect()}
+    assert again == written

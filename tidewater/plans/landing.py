@@ -17,7 +17,7 @@ from tidewater.functions.text import utf8_text
 from tidewater.operators.thresholds import counts_above, csv_rows_from_lines, rows_above
 from tidewater.session import build_session, scratch_path
 from tidewater.sources.files import write_parquet
-from tidewater.sources.topic import Topic, read_topic, recorded_topic
+from tidewater.sources.topic import Topic, read_topic, recorded_topic, topic_from_args
 from tidewater.streaming.landing import landed_lines, start_landing
 
 LINE_TABLE = "category_lines"
@@ -122,13 +122,13 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("checkpoint", help="checkpoint folder of the landing stream")
     parser.add_argument("destination", help="Parquet folder for the counts (replaced)")
     parser.add_argument("--servers", help="Kafka bootstrap servers (Kafka transport)")
+    parser.add_argument("--recorded-table", help="read <topic>/<name>.parquet, a recorded topic table")
     parser.add_argument("--columns", default="category,value")
     parser.add_argument("--threshold", type=float, default=100)
     parser.add_argument("--truncate", action="store_true", help="compare integer parts only")
     args = parser.parse_args(argv)
     spark = build_session("land-and-count")
-    topic = Topic(args.topic, transport="kafka", servers=args.servers) if args.servers \
-        else Topic(args.topic)
+    topic = topic_from_args(args.topic, args.servers, args.recorded_table, spark)
     land_and_count_job(spark, topic, args.landing, args.checkpoint, args.destination,
                        tuple(args.columns.split(",")), args.threshold, args.truncate)
     spark.stop()

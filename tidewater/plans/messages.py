@@ -13,7 +13,7 @@ import argparse
 from pyspark.sql import DataFrame, SparkSession
 
 from tidewater.session import build_session
-from tidewater.sources.topic import Topic, read_topic, recorded_topic
+from tidewater.sources.topic import Topic, read_topic, recorded_topic, topic_from_args
 from tidewater.streaming.annotate import annotate, start_message_annotation
 
 MESSAGE_TABLE = "plain_messages"
@@ -49,13 +49,13 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("checkpoint", help="checkpoint folder")
     parser.add_argument("--output", help="Parquet output folder (default: print to the console)")
     parser.add_argument("--servers", help="Kafka bootstrap servers (Kafka transport)")
+    parser.add_argument("--recorded-table", help="read <topic>/<name>.parquet, a recorded topic table")
     parser.add_argument("--group-id-prefix", default="message-annotation")
     parser.add_argument("--trigger", default="5 seconds")
     args = parser.parse_args(argv)
     spark = build_session("message-annotation")
-    topic = Topic(args.topic, transport="kafka", servers=args.servers,
-                  kafka_options={"groupIdPrefix": args.group_id_prefix}) if args.servers \
-        else Topic(args.topic)
+    topic = topic_from_args(args.topic, args.servers, args.recorded_table, spark,
+                            groupIdPrefix=args.group_id_prefix)
     message_annotation_job(spark, topic, args.output, args.checkpoint, trigger=args.trigger,
                            console=args.output is None)
     spark.stop()

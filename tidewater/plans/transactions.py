@@ -23,7 +23,7 @@ from tidewater.operators.transactions import (decode_transactions, decoded_messa
                                               top_users_by_amount as top_users, window_totals as
                                               windowed)
 from tidewater.session import build_session, materialize, scratch_path
-from tidewater.sources.topic import Topic, publish, read_topic, recorded_topic
+from tidewater.sources.topic import Topic, publish, read_topic, recorded_topic, topic_from_args
 from tidewater.streaming.monitor import monitor_results, start_transaction_monitor
 
 TRANSACTION_TABLE = "txn_messages"
@@ -377,6 +377,7 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("output", help="folder for the emitted batches")
     parser.add_argument("checkpoint", help="checkpoint folder")
     parser.add_argument("--servers", help="Kafka bootstrap servers (Kafka transport)")
+    parser.add_argument("--recorded-table", help="read <topic>/<name>.parquet, a recorded topic table")
     parser.add_argument("--mode", default="update", choices=["update", "complete", "append"])
     parser.add_argument("--trigger", default="10 seconds",
                         help="processing-time interval, or available_now to stop when caught up")
@@ -387,8 +388,7 @@ def main(argv: list[str] | None = None) -> None:
                         help="unit of the wire timestamp (s reads it as epoch seconds)")
     args = parser.parse_args(argv)
     spark = build_session("transaction-monitor")
-    topic = Topic(args.topic, transport="kafka", servers=args.servers) if args.servers \
-        else Topic(args.topic)
+    topic = topic_from_args(args.topic, args.servers, args.recorded_table, spark)
     if args.console:
         for q in start_transaction_monitor(spark, topic, args.output, args.checkpoint,
                                            output_mode=args.mode, trigger=args.trigger,

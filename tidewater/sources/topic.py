@@ -66,6 +66,21 @@ def recorded_topic(path: str, glob: str | None = None, key: str | None = "msg_ke
         "value": value, "timestamp": timestamp})
 
 
+def topic_from_args(name: str, servers: str | None = None, recorded_table: str | None = None,
+                    spark: SparkSession | None = None, **kafka_options: str) -> Topic:
+    """The topic a command line names: Kafka when ``servers`` are given, a
+    recorded topic table ``<name>/<recorded_table>.parquet`` (``partition,
+    offset, [msg_key,] msg_value, broker_ts``) when ``recorded_table`` is, a
+    folder of segments otherwise."""
+    if servers:
+        return Topic(name, transport="kafka", servers=servers, kafka_options=kafka_options)
+    if recorded_table:
+        glob = f"{recorded_table}.parquet"
+        has_key = spark is None or "msg_key" in spark.read.option("pathGlobFilter", glob).parquet(name).columns
+        return recorded_topic(name, glob=glob, key="msg_key" if has_key else None)
+    return Topic(name)
+
+
 def _standard_columns(df: DataFrame, topic: Topic) -> DataFrame:
     types = {"partition": "int", "offset": "bigint", "key": "binary",
              "value": "binary", "timestamp": "timestamp"}

@@ -55,3 +55,25 @@ def test_land_and_count_application(spark, data_root, workdir):
     assert rerun.returncode == 0, rerun.stderr[-2000:]
     again = {r.category: r["count"] for r in spark.read.parquet(f"{workdir}/counts").collect()}
     assert again == written
+
+
+def test_transaction_monitor_application(spark, data_root, workdir):
+    from pyspark.sql import functions as F
+
+    from tidewater.plans.transactions import transaction_parse_errors, window_totals
+    from tidewater.streaming.monitor import monitor_results
+    tables = f"{data_root}/odd"
+    done = _run("tidewater.plans.transactions", tables, f"{workdir}/out", f"{workdir}/ck",
+                "--recorded-table", "txn_messages", "--trigger", "available_now",
+                "--errors", f"{workdir}/errors", "--partitions", "2")
+    assert done.returncode == 0, done.stderr[-2000:]
+    # All recorded messages arrive in one micro-batch, so none is late.
+    # Sums of doubles may differ in the last digits with the order of
+    # addition, so amounts are compared to six decimals.
+    rounded = lambda df: df.withColumn("total_amount", F.round("total_amount", 6))
+    got = rounded(monitor_results(spark, f"{workdir}/out", "update"))
+    want = rounded(window_totals(spark, tables))
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+    errors = spark.read.parquet(f"{workdir}/errors")
+    bad = transaction_parse_errors(spark, tables)
+    assert errors.exceptAll(bad).count() == 0 and bad.exceptAll(errors).count() == 0

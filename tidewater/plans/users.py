@@ -45,6 +45,9 @@ def users_table_job(spark: SparkSession, deliveries: DataFrame, database: str =
     such as a load number are not stored) and query the table: returns
     (every row via SQL, rows with age above ``threshold`` via a scan by
     name)."""
+    if "load_no" in deliveries.columns:
+        # Rows go in delivery order within each write task; no shuffle.
+        deliveries = deliveries.sortWithinPartitions("load_no")
     qualified = load_users(spark, deliveries.select("id", "name", "age"), database, table,
                            location=location)
     everything = select_all(spark, qualified)

@@ -77,3 +77,15 @@ def test_transaction_monitor_application(spark, data_root, workdir):
     errors = spark.read.parquet(f"{workdir}/errors")
     bad = transaction_parse_errors(spark, tables)
     assert errors.exceptAll(bad).count() == 0 and bad.exceptAll(errors).count() == 0
+
+
+def test_every_job_has_a_command_line(capsys):
+    import importlib
+
+    import pytest
+    for module in ("words", "retail", "transactions", "classifier", "messages", "users", "landing"):
+        main = importlib.import_module(f"tidewater.plans.{module}").main
+        with pytest.raises(SystemExit) as stop:
+            main(["--help"])
+        assert stop.value.code == 0
+        assert "usage" in capsys.readouterr().out

@@ -18,7 +18,7 @@ def dealt_to_cells(rows: DataFrame, member: str, limit: int) -> DataFrame:
     ``member``, and each pair of its blocks becomes a cell: every two rows still
     meet, but in different tasks. Adds ``cell`` (bucket and pair of blocks),
     ``block`` (the row's) and ``crossed`` (the cell is of two blocks, whose rows
-    are compared across only), and sorts each partition by cell.
+    are compared across only), and sorts each partition by cell and member.
     """
     sizes = rows.groupBy("bucket").count().where(F.col("count") > limit) \
         .select("bucket", F.ceil(F.col("count") / limit).cast("int").alias("blocks"))
@@ -29,7 +29,7 @@ def dealt_to_cells(rows: DataFrame, member: str, limit: int) -> DataFrame:
         (F.least("block", other) * F.col("blocks") + F.greatest("block", other)).alias("pair"), (F.col("block") != other).alias("crossed")))
     rows = rows.select("*", F.inline(pairs)) \
         .withColumn("cell", F.when(F.col("blocks") == 1, F.col("bucket")).otherwise(F.xxhash64("bucket", "pair")))
-    return rows.drop("blocks", "pair", "bucket").repartition("cell").sortWithinPartitions("cell")
+    return rows.drop("blocks", "pair", "bucket").repartition("cell").sortWithinPartitions("cell", member)
 
 
 def whole_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:

@@ -18,7 +18,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewater.llm.buckets import dealt_to_cells, whole_cells
+from tidewater.llm.buckets import dealt_to_cells, reached, whole_cells
 from tidewater.llm.components import components
 from tidewater.llm.tables import documents, stored
 
@@ -93,8 +93,10 @@ def _links(most: int) -> Callable:
                             found.append((np.full(len(near), root), rest[near]))
                             queue.extend(rest[near].tolist())
                             rest = np.delete(rest, near)
-            i, j = (np.concatenate(x) for x in zip(*found))
-            yield pa.record_batch({"a": doc[i], "b": doc[j]})
+            # One link for each row, to the smallest id it reaches here: most groups are then stars already.
+            first = reached(*(np.concatenate(x) for x in zip(*found)), len(doc))
+            linked = np.flatnonzero(first != np.arange(len(doc)))
+            yield pa.record_batch({"a": doc[linked], "b": doc[first[linked]]})
     return run
 
 
@@ -118,7 +120,7 @@ def simhash_groups(docs: DataFrame, words: int = 4, most_bits: int = 4) -> DataF
     signed = [int(np.uint64(a | b).view(np.int64)) for a, b in combinations(blocks, 2)]
     keyed = classes.where("first_id IS NOT NULL").select(F.col("first_id").alias("doc_id"), "bits", F.explode(F.array(
         *(F.xxhash64(F.lit(n), F.col("bits").bitwiseAND(F.lit(mask))) for n, mask in enumerate(signed)))).alias("bucket"))
-    links = dealt_to_cells(keyed, "bits", BUCKET_ROWS).select("cell", "bits", "doc_id") \
+    links = dealt_to_cells(keyed, "doc_id", BUCKET_ROWS).select("cell", "bits", "doc_id") \
         .mapInArrow(_links(most_bits), "a long, b long")
     groups = classes.join(components(links), F.col("first_id") == F.col("node"), "left") \
         .select("bits", F.coalesce("component", "first_id").alias("component_id"))

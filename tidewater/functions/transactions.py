@@ -37,22 +37,19 @@ def json_string(v: Column) -> Column:
     return F.when(F.schema_of_variant(v) == F.lit("STRING"), F.variant_get(v, "$", "string"))
 
 
-# White space JSON allows around and between tokens.
-JSON_WHITESPACE = " \t\n\r"
-
-
 def wire_fields(text: Column | str) -> Column:
     """The JSON object parsed once: ``struct<user_id variant, product_id
     variant, amount double, timestamp bigint>``; null for null text.
 
-    The value must be one complete object: the JSON reader would read an
-    object followed by more text (``{...} tail``) and ignore the rest, so
-    such text is refused before parsing, and all fields come out null.
+    The value must be one complete object. The JSON reader would take an
+    object followed by more text (``{...} tail``) and ignore the rest, so the
+    text is read as the elements of an array, of which there must be one.
     """
     t = F.col(text) if isinstance(text, str) else text
-    whole = F.btrim(t, F.lit(JSON_WHITESPACE)).endswith("}")
-    parsed = F.from_json(t, WIRE_SCHEMA, JSON_OPTIONS)
-    return F.when(whole, parsed).otherwise(F.from_json(F.lit("{}"), WIRE_SCHEMA, JSON_OPTIONS))
+    fields = WIRE_SCHEMA.replace(" ", ": ").replace(",:", ",")
+    elements = F.from_json(F.concat(F.lit("["), t, F.lit("]")), f"array<struct<{fields}>>", JSON_OPTIONS)
+    only = F.transform(F.array(elements), lambda e: F.when(F.size(e) == 1, F.get(e, F.lit(0))))[0]
+    return F.coalesce(only, F.from_json(F.lit("{}"), WIRE_SCHEMA, JSON_OPTIONS))
 
 
 def parse_transaction(text: Column | str) -> Column:

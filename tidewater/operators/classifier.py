@@ -15,7 +15,6 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import HashingTF, StopWordsRemover, Tokenizer
 from pyspark.ml.functions import vector_to_array
-from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -26,7 +25,6 @@ REG_PARAM = 0.01
 # Storage layout of an MLlib vector (type, size, indices, values), used to
 # read a sparse vector's indices and values without expanding it to all
 # buckets.
-_VECTOR_FIELDS = f"v {VectorUDT().sqlType().simpleString()}"
 
 
 def with_text(df: DataFrame, text: str = "text") -> DataFrame:
@@ -78,9 +76,9 @@ def term_counts(df: DataFrame, id_col: str = "id", text: str = "text",
     vector are produced."""
     hashed = term_hasher("filtered", "_features", num_features).transform(
         filtered_tokens(df.select(id_col, text), text, "filtered"))
-    layout = F.from_json(F.to_json(F.struct(F.col("_features").alias("v"))), _VECTOR_FIELDS)
-    pairs = hashed.select(id_col, F.explode(F.arrays_zip(layout["v"]["indices"].alias("bucket"),
-                                                         layout["v"]["values"].alias("count")))
+    layout = F.unwrap_udt("_features")
+    pairs = hashed.select(id_col, F.explode(F.arrays_zip(layout["indices"].alias("bucket"),
+                                                         layout["values"].alias("count")))
                           .alias("_p"))
     return pairs.select(id_col, F.col("_p.bucket").cast("int").alias("bucket"),
                         F.col("_p.count").cast("bigint").alias("term_count"))

@@ -30,7 +30,9 @@ def csv_rows_from_lines(lines: DataFrame, columns: Sequence[str] = ("category",
     src = F.col(line)
     parsed = F.from_csv(src, schema, LINE_CSV_OPTIONS)
     rows = lines.where(src.isNotNull() & (src != F.lit("")) & (src != F.lit(header)))
-    return rows.select(*keep, *[F.nullif(parsed[c], F.lit("")).alias(c) for c in columns])
+    # The parse runs inside a one-row generator, below which no later filter on the fields copies it.
+    rows = rows.select(*keep, F.inline(F.array(parsed)).alias(*(f"_{c}" for c in columns)))
+    return rows.select(*keep, *[F.nullif(F.col(f"_{c}"), F.lit("")).alias(c) for c in columns])
 
 
 def value_test(value: Column, threshold: float, truncate: bool) -> Column:

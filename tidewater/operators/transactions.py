@@ -62,9 +62,9 @@ def parse_error_reasons(errors: DataFrame, raw: str = "raw_value") -> DataFrame:
     field). ``errors`` holds the decoded fields and the raw text; the
     object test parses only these failed messages again."""
     text = F.col(raw)
-    whole = F.btrim(text, F.lit(" \t\n\r")).endswith("}")
-    is_object = whole & F.coalesce(
-        F.schema_of_variant(F.try_parse_json(text)).startswith("OBJECT"), F.lit(False))
+    elements = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
+    is_object = F.coalesce(F.schema_of_variant(elements).startswith("ARRAY<OBJECT"), F.lit(False)) \
+        & F.try_variant_get(elements, "$[1]", "variant").isNull()
     reason = F.when(text.isNull(), F.lit("null value")).when(~is_object, F.lit("not a JSON object"))
     for field, col in (("user_id", "user_id"), ("product_id", "product_id"), ("amount", "amount"),
                        ("timestamp", "timestamp_value")):

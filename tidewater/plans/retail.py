@@ -130,7 +130,7 @@ def retail_report_job(spark: SparkSession, source: str, destination: str,
                    .select(F.col("group_value").alias(group), F.col("measure").alias(measure),
                            "position"))
             path = f"{destination.rstrip('/')}/{report}"
-            write_csv(out.coalesce(1), path)
+            write_csv(out, path)
             if show:
                 preview(out, truncate=False)
             parts.append(read_report(spark, path, group, measure).select(

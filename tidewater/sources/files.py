@@ -26,13 +26,18 @@ CSV_OPTIONS = {
 # unquoting, so the reader's marker must be a text no real field holds.
 CSV_READ_NULL_MARKER = "\u0000"
 
+#: Session setting that lets small scans be spread over all task slots.
+SPREAD_SETTING = "spark.tidewater.spreadScans"
+
 
 def spread(df: DataFrame) -> DataFrame:
     """Spread a scan that yields fewer partitions than the cluster has task
     slots (a small table in one file) round-robin over all slots, so that
-    expensive per-row work (parsing, tokenising) runs in parallel. A large
-    input already has more splits than slots and is returned unchanged, so
-    this never adds a shuffle at scale."""
+    expensive per-row work (parsing, tokenising) runs in parallel. This costs
+    a shuffle of the table, so it happens only in sessions that set
+    ``SPREAD_SETTING`` to ``true``."""
+    if df.sparkSession.conf.get(SPREAD_SETTING, "false") != "true":
+        return df
     slots = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < slots:
         return df.repartition(slots)
@@ -75,7 +80,8 @@ def read_csv(spark: SparkSession, path: str, schema: StructType | str | None = N
     With ``infer_schema=True`` Spark samples the data to pick the types.
     Otherwise every column is a string.
     """
-    reader = spark.read.options(**{**CSV_OPTIONS, "nullValue": CSV_READ_NULL_MARKER})
+    # Quoted values may hold line feeds; a file is then read by one task.
+    reader = spark.read.options(**{**CSV_OPTIONS, "nullValue": CSV_READ_NULL_MARKER, "multiLine": "true"})
     if schema is not None:
         reader = reader.schema(schema).option("enforceSchema", "false")
     elif infer_schema:
@@ -85,8 +91,9 @@ def read_csv(spark: SparkSession, path: str, schema: StructType | str | None = N
 
 def write_csv(df: DataFrame, path: str, mode: str = "overwrite") -> None:
     """Write CSV with a header line; values holding separators or quotes are
-    quoted. ``mode='overwrite'`` replaces an existing folder."""
-    df.write.mode(mode).options(**CSV_OPTIONS).csv(path)
+    quoted. ``mode='overwrite'`` replaces an existing folder. Files hold a
+    million rows at most, since each is read back by one task."""
+    df.write.mode(mode).options(**CSV_OPTIONS, maxRecordsPerFile=1_000_000).csv(path)
 
 
 def write_key_value_text(df: DataFrame, key: str, value: str, path: str,

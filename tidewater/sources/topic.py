@@ -19,7 +19,6 @@ after the last processed message, for both transports.
 
 from __future__ import annotations
 
-import datetime as dt
 from dataclasses import dataclass, field
 
 from pyspark.errors import AnalysisException
@@ -124,29 +123,16 @@ def _segment_schema(spark: SparkSession, topic: Topic):
     return reader.parquet(topic.name).schema
 
 
-def _start_instant_path(checkpoint: str) -> str:
-    return f"{checkpoint.rstrip('/')}/start_position"
-
-
-def _start_instant(spark: SparkSession, topic: Topic, checkpoint: str) -> dt.datetime:
-    """The position recorded at the first start under this checkpoint: the
-    modification time of the newest segment present then (so only the file
-    system's clock is compared with itself). Recorded once, read back on
-    every restart."""
-    path = _start_instant_path(checkpoint)
-    try:
-        row = spark.read.parquet(path).first()
-    except AnalysisException:
-        row = None  # no recorded position yet
-    if row is not None:
-        return row["start"]
+def _segments_at_start(spark: SparkSession, topic: Topic, checkpoint: str) -> DataFrame:
+    """The segments present at the first start under this checkpoint, column
+    ``_segment``. Recorded once, read back on every restart."""
+    path = f"{checkpoint.rstrip('/')}/segments_at_start"
     reader = spark.read.schema(_segment_schema(spark, topic))
     if topic.glob:
         reader = reader.option("pathGlobFilter", topic.glob)
-    newest = reader.parquet(topic.name).agg(F.max("_metadata.file_modification_time")).first()[0]
-    start = newest or dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)
-    spark.createDataFrame([(start,)], "start timestamp").coalesce(1).write.mode("ignore").parquet(path)
-    return spark.read.parquet(path).first()["start"]
+    present = reader.parquet(topic.name).select(F.col("_metadata.file_path").alias("_segment")).distinct()
+    present.write.mode("ignore").parquet(path)
+    return spark.read.schema("_segment string").parquet(path)
 
 
 def stream_topic(spark: SparkSession, topic: Topic, starting: str = "earliest",
@@ -158,8 +144,7 @@ def stream_topic(spark: SparkSession, topic: Topic, starting: str = "earliest",
     ``starting`` is ``earliest`` or ``latest``; it applies to a first start
     only, a restart resumes from ``checkpoint``. ``latest`` on the files
     transport skips the segments that existed when the checkpoint was
-    created (those not newer than the newest segment then), which needs the
-    checkpoint location.
+    created, which needs the checkpoint location.
     """
     if starting not in ("earliest", "latest"):
         raise ValueError("starting must be 'earliest' or 'latest'")
@@ -174,12 +159,13 @@ def stream_topic(spark: SparkSession, topic: Topic, starting: str = "earliest",
         reader = reader.option("pathGlobFilter", topic.glob)
     if segments_per_batch:
         reader = reader.option("maxFilesPerTrigger", str(segments_per_batch))
-    df = reader.parquet(topic.name)
+    # By default a file much older than the newest one seen is never read.
+    df = reader.option("maxFileAge", "36500d").parquet(topic.name)
     if starting == "latest":
         if checkpoint is None:
             raise ValueError("starting='latest' on the files transport needs a checkpoint")
-        start = _start_instant(spark, topic, checkpoint)
-        df = df.where(F.col("_metadata.file_modification_time") > F.lit(start))
+        present = _segments_at_start(spark, topic, checkpoint)
+        df = df.withColumn("_segment", F.col("_metadata.file_path")).join(present, "_segment", "left_anti")
     return _standard_columns(df, topic)
 
 
@@ -190,13 +176,25 @@ def create_topic(spark: SparkSession, topic: Topic) -> None:
         spark.createDataFrame([], FILES_SCHEMA).write.mode("append").parquet(topic.name)
 
 
+def _next_offset(spark: SparkSession, topic: Topic) -> int:
+    """The first offset that no message of a files-transport topic has."""
+    try:
+        last = spark.read.schema(FILES_SCHEMA).parquet(topic.name).agg(F.max("offset")).first()[0]
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        last = None
+    return 0 if last is None else last + 1
+
+
 def publish(df: DataFrame, topic: Topic, key: str | None, value: str) -> None:
     """Append messages to a topic.
 
     ``key`` and ``value`` name string or binary columns; text is sent as
     UTF-8. On the files transport a message goes to partition
-    ``pmod(hash(key), partitions)`` (by value when the key is null), gets a
-    per-segment offset and the publish time as timestamp.
+    ``pmod(hash(key), partitions)`` (by value when the key is null), gets an
+    offset above all earlier ones and the publish time as timestamp; one
+    publisher at a time may write to a topic.
     """
     key_col = F.col(key).cast("binary") if key else F.lit(None).cast("binary")
     value_col = F.col(value).cast("binary")
@@ -211,6 +209,6 @@ def publish(df: DataFrame, topic: Topic, key: str | None, value: str) -> None:
         return
     partition = F.pmod(F.hash(F.coalesce(F.col("key"), F.col("value"))), F.lit(topic.partitions))
     (out.select(partition.cast("int").alias("partition"),
-                F.monotonically_increasing_id().alias("offset"),
+                (F.monotonically_increasing_id() + _next_offset(df.sparkSession, topic)).alias("offset"),
                 "key", "value", F.current_timestamp().alias("timestamp"))
         .write.mode("append").parquet(topic.name))

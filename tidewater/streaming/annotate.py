@@ -12,7 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tidewater.functions.text import annotated_message, utf8_text
 from tidewater.sources.topic import Topic, stream_topic
-from tidewater.streaming.common import apply_trigger
+from tidewater.streaming.common import ALL_ROWS, apply_trigger
 
 
 def annotate(messages: DataFrame, value: str = "value",
@@ -36,5 +36,5 @@ def start_message_annotation(spark: SparkSession, topic: Topic, output_dir: str
     writer = annotated.writeStream.outputMode("append").option(
         "checkpointLocation", f"{checkpoint_dir.rstrip('/')}/annotate")
     if console:
-        return apply_trigger(writer.format("console").option("truncate", "false"), trigger).start()
+        return apply_trigger(writer.format("console").option("truncate", "false").option("numRows", ALL_ROWS), trigger).start()
     return apply_trigger(writer.format("parquet"), trigger).start(output_dir)

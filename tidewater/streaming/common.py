@@ -6,6 +6,9 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+#: The console prints 20 rows of a micro-batch unless told otherwise.
+ALL_ROWS = 2**31 - 1
+
 
 def apply_trigger(writer, trigger: str):
     """``available_now`` processes what is there and stops; ``once`` runs a

@@ -3,7 +3,8 @@ sample tables and over the copy with nulls, repeats and odd values."""
 
 import pytest
 
-from tidewater.plans import landing, retail, transactions, users, words
+from tidewater.plans import (keywords, landing, retail, retail_monthly, retail_profile, transaction_table,
+                             transactions, users, users_merge, words)
 from tests.sql_compare import assert_same
 
 CASES = [
@@ -35,6 +36,10 @@ CASES = [
     (users.users_table, users.USERS_TABLE_JOB_SQL),
     (users.users_over_age, users.USERS_OVER_AGE_SQL),
     (users.users_rerun_append, users.USERS_RERUN_APPEND_SQL),
+    (users.users_by_load, users.USERS_BY_LOAD_SQL),
+    (users_merge.merged_users, users_merge.USERS_MERGE_SQL),
+    (keywords.text_keywords, keywords.TEXT_KEYWORDS_SQL),
+    (transaction_table.transaction_table, transaction_table.TRANSACTION_TABLE_SQL),
 ]
 
 
@@ -46,9 +51,13 @@ def test_query_matches_sql(spark, data_root, folder, fn, sql):
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
-def test_report_job_matches_sql(spark, data_root, folder, workdir):
+def test_export_jobs_match_sql(spark, data_root, folder, workdir):
     from tidewater.sources.files import read_table, write_csv
     tables = f"{data_root}/{folder}"
     write_csv(read_table(spark, tables, "retail_orders"), f"{workdir}/export")
     result = retail.retail_report_job(spark, f"{workdir}/export", f"{workdir}/reports", show=False)
     assert_same(result, retail.RETAIL_REPORT_JOB_SQL, tables)
+    for _ in range(2):  # the second run replaces the report
+        monthly = retail_monthly.retail_monthly_job(spark, f"{workdir}/export", f"{workdir}/monthly")
+    assert_same(monthly, retail_monthly.RETAIL_MONTHLY_SQL, tables)
+    assert_same(retail_profile.retail_profile_job(spark, f"{workdir}/export"), retail_profile.RETAIL_PROFILE_SQL, tables)

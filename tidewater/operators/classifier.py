@@ -22,11 +22,6 @@ NUM_FEATURES = 1000
 MAX_ITER = 10
 REG_PARAM = 0.01
 
-# Storage layout of an MLlib vector (type, size, indices, values), used to
-# read a sparse vector's indices and values without expanding it to all
-# buckets.
-
-
 def with_text(df: DataFrame, text: str = "text") -> DataFrame:
     """Null text becomes the empty string, which the tokenizer accepts."""
     return df.withColumn(text, F.coalesce(F.col(text), F.lit("")))
@@ -89,12 +84,16 @@ def fit(train: DataFrame, text: str = "text", label: str = "label", **params) ->
     return text_pipeline(text, label, **params).fit(with_text(train, text))
 
 
+def score_texts(model: PipelineModel, df: DataFrame, keep: tuple[str, ...], text: str = "text") -> DataFrame:
+    """``*keep, prediction, probability`` with probability = P(class 1)."""
+    return model.transform(with_text(df, text)).select(
+        *keep, "prediction", vector_to_array("probability")[1].alias("probability"))
+
+
 def score(model: PipelineModel, df: DataFrame, id_col: str = "id", text: str = "text",
           label: str = "label") -> DataFrame:
-    """``id, label, prediction, probability`` with probability = P(class 1)."""
-    scored = model.transform(with_text(df, text))
-    return scored.select(id_col, label, "prediction",
-                         vector_to_array("probability")[1].alias("probability"))
+    """``id, label, prediction, probability`` of labelled texts."""
+    return score_texts(model, df, (id_col, label), text)
 
 
 def accuracy(scored: DataFrame, label: str = "label", prediction: str = "prediction") -> DataFrame:

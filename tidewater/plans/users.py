@@ -12,6 +12,7 @@ import argparse
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tidewater.session import build_session, scratch_path
 from tidewater.sources.catalog import (append_rows, ensure_database, ensure_table, rows_over,
@@ -23,6 +24,7 @@ AGE_THRESHOLD = 26
 
 USERS_TABLE_JOB_SQL = "SELECT id, name, age FROM user_rows"
 USERS_OVER_AGE_SQL = "SELECT id, name, age FROM user_rows WHERE age > 26"
+USERS_BY_LOAD_SQL = "SELECT id, name, age, load_no, COUNT(*) OVER (ORDER BY load_no) AS table_rows FROM user_rows"
 USERS_RERUN_APPEND_SQL = "SELECT id, name, age FROM user_rows UNION ALL SELECT id, name, age FROM user_rows"
 
 
@@ -92,6 +94,23 @@ def users_rerun_append(spark: SparkSession, tables_dir: str) -> DataFrame:
     return everything
 
 
+def users_by_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A new table filled one load at a time, in order of ``load_no``, which it
+    stores too: its rows, each with ``table_rows``, the table's row count right
+    after the row's load."""
+    database, location = fresh_database(spark)
+    deliveries = user_rows(spark, tables_dir).select("id", "name", "age", "load_no")
+    counts = []
+    for (load_no,) in deliveries.select("load_no").distinct().orderBy("load_no").collect():
+        table = load_users(spark, deliveries.where(F.col("load_no") == load_no), database,
+                           columns_ddl=f"{USERS_COLUMNS}, load_no INT", location=location)
+        counts.append((load_no, spark.table(table).count()))
+    if not counts:
+        return deliveries.withColumn("table_rows", F.lit(0).cast("bigint"))
+    after = spark.createDataFrame(counts, "load_no int, table_rows bigint")
+    return spark.table(table).join(after, "load_no").select("id", "name", "age", "load_no", "table_rows")
+
+
 def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(description="Append delivered users to a catalog table.")
     parser.add_argument("rows", help="Parquet folder of delivered rows (id, name, age, ...)")

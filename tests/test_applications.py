@@ -79,6 +79,36 @@ def test_transaction_monitor_application(spark, data_root, workdir):
     assert errors.exceptAll(bad).count() == 0 and bad.exceptAll(errors).count() == 0
 
 
+def test_text_classifier_application(spark, workdir):
+    texts = [(i, f"spark is {'great' if i % 2 else 'cold'} {i}", float(i % 2), "test" if i % 5 == 0 else "train") for i in range(60)]
+    spark.createDataFrame(texts, "id long, text string, label double, split string").write.parquet(f"{workdir}/texts")
+    done = _run("tidewater.plans.classifier", f"{workdir}/texts", f"{workdir}/model", "--scores", f"{workdir}/scores")
+    assert done.returncode == 0, done.stderr[-2000:]
+    assert "test rows: 12, accuracy: 1.0" in done.stdout
+    scores = spark.read.parquet(f"{workdir}/scores").collect()
+    assert sorted((r.id, r.prediction) for r in scores) == [(i, float(i % 2)) for i in range(0, 60, 5)]
+
+
+def test_message_annotation_application(spark, workdir):
+    from tidewater.sources.topic import Topic, create_topic, publish
+    topic = Topic(f"{workdir}/topic")
+    create_topic(spark, topic)
+    for text, shown in (("before the start", False), ("after it", True)):
+        publish(spark.createDataFrame([(text,)], "text string"), topic, None, "text")
+        done = _run("tidewater.plans.messages", topic.name, f"{workdir}/ck", "--trigger", "available_now")
+        assert done.returncode == 0, done.stderr[-2000:]
+        assert (f"Processed: {text}" in done.stdout) == shown
+
+
+def test_users_table_application(spark, workdir):
+    # made-up people for the test
+    spark.createDataFrame([(1, "Ann", 26), (2, "Bob", 27)], "id int, name string, age int").write.parquet(f"{workdir}/rows")
+    done = _run("tidewater.plans.users", f"{workdir}/rows", "--database", "people_app", "--location", f"{workdir}/people")
+    assert done.returncode == 0, done.stderr[-2000:]
+    assert done.stdout.count("Bob") == 2 and done.stdout.count("Ann") == 1
+    assert {tuple(r) for r in spark.read.parquet(f"{workdir}/people/users").collect()} == {(1, "Ann", 26), (2, "Bob", 27)}
+
+
 def test_every_job_has_a_command_line(capsys):
     import importlib
 

@@ -2,6 +2,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tidewater.operators import classifier as clf
+from tidewater.plans import classifier
 
 TRAIN = [(0, "spark is great", 1.0), (1, "mlib is awesome", 1.0), (2, "learning spark is fun", 1.0),
          (3, "the weather is bad", 0.0), (4, "the rain is annoying", 0.0), (5, "snow is cold", 0.0)]
@@ -54,3 +55,16 @@ def test_model_learns_held_out_labels(spark, data_root):
     acc = clf.accuracy(clf.score(model, test)).first()
     majority = test.groupBy("label").count().agg(F.max("count")).first()[0] / acc.test_rows
     assert acc.accuracy > majority
+
+
+def test_classifier_queries_score_every_test_text_once(spark, data_root):
+    tables = f"{data_root}/sf0.01"
+    test = {r.id: r.label for r in spark.read.parquet(f"{tables}/labelled_texts.parquet").where("split = 'test'").collect()}
+    scored = {r.id: r for r in classifier.text_classifier_job(spark, tables).collect()}
+    assert {i: r.label for i, r in scored.items()} == test
+    right = sum(r.prediction == r.label for r in scored.values())
+    accuracy = classifier.classifier_accuracy(spark, tables).first()
+    assert accuracy.test_rows == len(test) and accuracy.accuracy == pytest.approx(right / len(test))
+    reloaded = classifier.classifier_reloaded_scores(spark, tables).collect()
+    assert {r.id: (r.prediction, r.probability) for r in reloaded} == {
+        i: (r.prediction, pytest.approx(r.probability, abs=1e-9)) for i, r in scored.items()}

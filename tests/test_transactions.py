@@ -185,6 +185,17 @@ def test_complete_mode_without_watermark_keeps_late_rows(spark, workdir):
         ("00:00", "a", 4, 75.0), ("00:05", "b", 1, 4.0), ("00:10", "b", 3, 176.0)]
 
 
+def test_complete_mode_keeps_the_latest_tables_only(spark, workdir):
+    out, ck = f"{workdir}/out", f"{workdir}/ck"
+    for start, upto in ((0, 1), (1, len(BATCHES))):  # the second run restarts the first
+        topic = _fixture_topic(spark, workdir, upto, start)
+        for q in start_transaction_monitor(spark, topic, out, ck, output_mode="complete", delay=None, segments_per_batch=1, partitions=2):
+            q.awaitTermination()
+    assert _as_rows(monitor_results(spark, out, "complete")) == [
+        ("00:00", "a", 4, 75.0), ("00:05", "b", 1, 4.0), ("00:10", "b", 3, 176.0)]
+    assert sorted(os.path.basename(p) for p in glob.glob(f"{out}/batch_id=*")) == ["batch_id=0", "batch_id=2", "batch_id=3"]
+
+
 def test_publish_round_trip_rounds_and_keeps_text(spark, workdir):
     t = BASE + dt.timedelta(milliseconds=1234)
     # made-up transactions for the test

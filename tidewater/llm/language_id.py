@@ -118,13 +118,18 @@ def predict(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
 def labelled_sample(docs: DataFrame, per_language: int = 400) -> tuple[list[str], list[str]]:
     """Texts and languages of up to ``per_language`` rows of each language, the
-    same rows whenever it runs. Rows without text or language are left out."""
-    ids = docs.where("text IS NOT NULL AND lang IS NOT NULL").select("doc_id", "lang")
-    order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
-    chosen = ids.withColumn("place", F.row_number().over(order)).where(F.col("place") <= per_language).select("doc_id")
-    rows = docs.join(F.broadcast(chosen.distinct()), "doc_id", "left_semi").select("text", "lang") \
-        .where("text IS NOT NULL AND lang IS NOT NULL").orderBy("lang", F.xxhash64("text")).collect()
-    return [r.text for r in rows], [r.lang for r in rows]
+    same rows whenever it runs. Rows without text or language are left out.
+
+    The rows with the smallest hashes are taken. Only hashes low enough to give
+    twice as many rows are ranked, so that a common language isn't gathered.
+    """
+    rows = docs.where("text IS NOT NULL AND lang IS NOT NULL").select("lang", "text", F.xxhash64("doc_id", "text").alias("hash"))
+    sizes = rows.groupBy("lang").count()  # a row for each language, fewer than the sample has
+    share = F.col("hash") / 2.0**64 + 0.5
+    low = rows.join(F.broadcast(sizes), "lang").where(share * F.col("count") <= 2 * per_language + 100)
+    place = F.row_number().over(Window.partitionBy("lang").orderBy("hash", "text"))
+    chosen = low.withColumn("place", place).where(F.col("place") <= per_language).orderBy("lang", "place").select("text", "lang").collect()
+    return [r.text for r in chosen], [r.lang for r in chosen]
 
 
 def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:

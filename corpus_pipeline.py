@@ -34,7 +34,7 @@ def mixed_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Da
 
 def packed_pieces(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Pack the documents' tokens into sequences."""
-    return packing.piece_table(docs)
+    return packing.pack(docs)
 
 
 STAGES = [

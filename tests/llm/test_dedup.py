@@ -140,6 +140,16 @@ def test_embedding_links_match_exact_cosines(spark, monkeypatch):
     assert all(got[r[0]] == (0, r[0]) for r in odd)
 
 
+def test_long_embeddings_that_vary_in_few_directions_keep_their_links(spark):
+    rng = np.random.default_rng(8)
+    vectors = rng.normal(size=(500, 4)) @ rng.normal(size=(4, 800))
+    unit = vectors / np.linalg.norm(vectors, axis=1)[:, None]
+    want = (unit @ unit.T >= 0.98).sum(axis=1) - 1
+    rows = [(i, v.tolist(), 0) for i, v in enumerate(vectors)]
+    got = {r.vec_id: r.n_links for r in link_embeddings(spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int")).collect()}
+    assert want.sum() > 200 and [got[i] for i in range(len(rows))] == want.tolist()
+
+
 def test_embeddings_without_usable_vectors(spark):
     got = link_embeddings(spark.createDataFrame([(1, None, 1)], "vec_id long, embedding array<float>, label int")).collect()
     assert [tuple(r) for r in got] == [(1, 0, 1)]

@@ -75,8 +75,9 @@ def _unit(vectors: np.ndarray) -> np.ndarray:
 def _probes(shared, size: int, margin: float) -> Callable:
     """A row for the list of each vector and for each list that it probes.
 
-    A vector at most ``d`` away lies in another list only if the plane between
-    the two centroids is at most ``d`` away; ``margin`` is the distance probed.
+    The plane between the centroids of two lists parts their vectors. Of two
+    vectors ``d`` apart in different lists, one is therefore at most ``d / 2``
+    from that plane and probes the other's list if ``margin`` is that much.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         centroids = shared.value.centroids
@@ -142,7 +143,7 @@ def _linker(shared, size: int, cosine: float) -> Callable:
     return run
 
 
-def link_embeddings(vectors: DataFrame, cosine: float = 0.98, sample: int = 20_000, reach: float = 5.0) -> DataFrame:
+def link_embeddings(vectors: DataFrame, cosine: float = 0.98, sample: int = 20_000) -> DataFrame:
     """Link vectors of one label whose cosine is at least ``cosine``.
 
     ``vectors`` has ``vec_id`` (integer), ``embedding`` (array of numbers) and
@@ -152,9 +153,7 @@ def link_embeddings(vectors: DataFrame, cosine: float = 0.98, sample: int = 20_0
     or non-finite numbers link with nothing; so do vectors of unlike length.
 
     Codebooks are fitted on up to ``sample`` vectors; there is a list for every
-    ``sqrt(n)`` vectors, 1024 at most, and long lists are split over tasks. The
-    plane to a close vector's list is hardly ever farther than ``reach`` standard
-    deviations of a random direction, which decides how many lists are probed.
+    ``sqrt(n)`` vectors, 1024 at most, and long lists are split over tasks.
     """
     vectors = vectors.select(F.col("vec_id").cast("long"), F.col("embedding").cast("array<double>"), F.col("label").cast("string"))
     odd = F.exists("embedding", lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == float("inf")))
@@ -170,7 +169,7 @@ def link_embeddings(vectors: DataFrame, cosine: float = 0.98, sample: int = 20_0
         return vectors.select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"))
     book = fit_codebook(_unit(_matrix(rows.combine_chunks(), size)), min(1024, int(np.ceil(np.sqrt(n)))))
     shared = classes.sparkSession.sparkContext.broadcast(book)
-    margin = np.sqrt(2 - 2 * cosine) * min(1.0, reach / np.sqrt(longest))
+    margin = np.sqrt(max(0.0, 2 - 2 * cosine)) / 2 + 1e-6
     probes = classes.select("space", "first_id", "copies", "embedding").mapInArrow(
         _probes(shared, size, margin),
         "space long, first_id long, copies long, embedding array<double>, list int, home int, probed array<int>")

@@ -106,6 +106,14 @@ def test_repeated_passages_match_brute_force(spark, length, prefix):
     assert got == sorted(without_repeats(rows, length))
 
 
+def test_thousands_of_texts_without_an_id_are_told_apart(spark):
+    rng = random.Random(10)
+    rows = [" ".join(f"w{rng.randrange(5000)}" for _ in range(rng.randrange(5, 15))) for _ in range(4000)]
+    rows = [f"{t} one two three four five" if i % 2 else t for i, t in enumerate(rows)]
+    got = remove_repeated_passages(spark.createDataFrame([(None, t) for t in rows], "doc_id long, text string"), 5, 3)
+    assert sorted(tuple(r)[1:] for r in got.collect()) == sorted(without_repeats(rows, 5))
+
+
 def test_repeated_passages_of_an_empty_table(spark):
     assert remove_repeated_passages(spark.createDataFrame([], "doc_id long, text string")).count() == 0
 

@@ -94,7 +94,7 @@ def _runs(length: int, prefix: int) -> Callable:
             yield from pa.table({"node": speakers.view(np.int64), "start": np.full(len(speakers), -1, np.int32),
                                  "repeated": np.ones(len(speakers), bool),
                                  "doc_id": pa.nulls(len(speakers), ids.schema.field("doc_id").type),
-                                 "variant": pa.nulls(len(speakers), pa.int32())}).to_batches(1 << 16)
+                                 "variant": pa.nulls(len(speakers), pa.int64())}).to_batches(1 << 16)
     return run
 
 
@@ -135,9 +135,9 @@ def remove_repeated_passages(docs: DataFrame, length: int = 35, prefix: int = 12
     if not 0 < prefix <= length:
         raise ValueError("prefix must lie between 1 and length")
     # The variant tells texts apart that share an id.
-    docs = docs.select("doc_id", "text", F.xxhash64("text").bitwiseAND(0xFFFF).cast("int").alias("variant"))
+    docs = docs.select("doc_id", "text", F.xxhash64("text").alias("variant"))
     id_type = docs.schema["doc_id"].dataType.simpleString()
-    entries = docs.mapInArrow(_short_prefixes(length, prefix), f"entry long, doc_id {id_type}, variant int")
+    entries = docs.mapInArrow(_short_prefixes(length, prefix), f"entry long, doc_id {id_type}, variant long")
     shared = stored(entries.groupBy("entry").count().where("count > 1").select("entry"), "shared-prefixes")
     filed = entries.join(shared, "entry").groupBy("doc_id", "variant").agg(F.collect_set("entry").alias("entries"))
 
@@ -146,7 +146,7 @@ def remove_repeated_passages(docs: DataFrame, length: int = 35, prefix: int = 12
         return docs.join(rows, docs.doc_id.eqNullSafe(rows.id) & (docs.variant == rows.of), how).drop("id", "of")
 
     runs = beside(filed, "inner").mapInArrow(
-        _runs(length, prefix), f"node long, start int, repeated boolean, doc_id {id_type}, variant int")
+        _runs(length, prefix), f"node long, start int, repeated boolean, doc_id {id_type}, variant long")
     repeats = runs.withColumn("leaves", F.count("*").over(Window.partitionBy("node"))) \
         .where("start >= 0 AND (repeated OR leaves > 1)")
     starts = repeats.groupBy("doc_id", "variant").agg(F.collect_set("start").alias("starts"))

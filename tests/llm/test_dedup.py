@@ -81,6 +81,13 @@ def test_near_copies_leave_one_document_each(spark):
     assert sorted(tuple(r) for r in kept.where("doc_id is not null").collect()) == [(1, one, "b"), (2, two, "c")]
 
 
+def test_near_copies_leave_one_row_whatever_the_ids(spark):
+    one, two, three, four = texts(4)
+    rows = [(1, one), (1, one), (5, one), (5, two), (None, three), (None, three), (7, four), (None, four)]
+    kept = drop_near_copies(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert Counter(map(tuple, kept)) == Counter([(1, one), (5, two), (None, three), (7, four)])
+
+
 def without_repeats(rows, length):
     split = [[w.encode() for w in WORD.findall(t or "")] for t in rows]
     seen = Counter(tuple(w[i:i + length]) for w in split for i in range(len(w) - length + 1))

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from tidewater.llm.buckets import dealt_to_cells, reached, whole_cells
 from tidewater.llm.components import components
-from tidewater.llm.tables import documents, stored
+from tidewater.llm.tables import documents, numbered, stored
 
 PIVOTS = np.random.default_rng(11).integers(0, 2**64, 16, dtype=np.uint64)
 #: Rows of a bucket beyond which it is split over tasks.
@@ -128,13 +128,17 @@ def simhash_groups(docs: DataFrame, words: int = 4, most_bits: int = 4) -> DataF
 
 
 def drop_near_copies(docs: DataFrame, words: int = 4, most_bits: int = 4) -> DataFrame:
-    """Keep one document of each group, the one with the smallest id.
+    """Keep one row of each group: the one with the smallest id, then text hash.
 
-    Rows that share that id are copies of one document only if their texts say
-    so, hence all of them stay; so do rows without an id.
+    Rows are grouped by their texts alone, so they may share an id or have none;
+    a row with an id is kept before one without.
     """
-    dropped = simhash_groups(docs, words, most_bits).where("doc_id <> component_id").select("doc_id").distinct()
-    return docs.join(dropped, "doc_id", "left_anti")
+    rows = numbered(docs, "documents")
+    groups = stored(simhash_groups(rows.select(F.col("row").alias("doc_id"), "doc.text"), words, most_bits)
+                    .select(F.col("doc_id").alias("row"), "component_id"), "groups")
+    order = rows.select("row", F.struct(F.col("doc.doc_id").isNull(), "doc.doc_id", F.xxhash64("doc.text"), "row").alias("order"))
+    kept = groups.join(order, "row").groupBy("component_id").agg(F.min("order").alias("first")).select("first.row")
+    return rows.join(groups.join(kept, "row", "left_anti"), "row", "left_anti").select("doc.*")
 
 
 def near_copies(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -1,21 +1,16 @@
 """Remove passages that repeat anywhere in a corpus.
 
-Every run of ``length`` words is a suffix of its text cut at that depth. Two
-equal runs are two leaves below one node of the corpus's suffix tree, and the
-nodes at that depth with two leaves or more are the repeats. The tree is never
-held whole; its suffixes are split by prefixes of growing length:
-
-1. *Short prefixes.* Each run is filed under the ``prefix`` words in it that
-   have the smallest hash, so that equal runs are filed alike while only about
-   one position in twelve is an entry. Entries found once in the corpus have a
-   single leaf: nothing below them can repeat.
-2. *Full depth.* Runs below the remaining entries are extended to ``length``
-   words and dealt out by that whole sequence, which gives subtrees of a few
-   leaves however common a phrase is. Equal runs that one task has read are
+Runs of ``length`` words are counted by a 64-bit hash of their words, and those
+found twice are repeats. To count few of them, this takes two steps:
+
+1. *Short phrases.* Each run is filed under the ``prefix`` words in it that have
+   the smallest hash, so that equal runs are filed alike while only about one
+   position in twelve is an entry. Runs under an entry found once in the corpus
+   can't repeat.
+2. *Whole runs.* The other runs are dealt out by the hash of all their words,
+   however common a phrase in them is. Equal runs that one task has read are
    joined there before the shuffle, so that a passage in a third of all texts
    sends one row per task.
-
-A node is named by a 64-bit hash of its words.
 """
 
 from __future__ import annotations

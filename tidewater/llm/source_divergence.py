@@ -11,7 +11,8 @@ they follow from the totals.
 
 from __future__ import annotations
 
-import string
+from collections import Counter, defaultdict
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -20,26 +21,45 @@ from pyspark.sql import functions as F
 
 from tidewater.llm.tables import documents, stored
 
-#: Whatever separates terms: ASCII characters other than letters.
-BETWEEN_TERMS = r"[\x00-\x40\x5B-\x60\x7B-\x7F]+"
+#: Small letters for capitals and a space for every ASCII character that isn't a letter.
+_PLAIN = bytes(b if b > 127 else ord(chr(b).lower()) if chr(b).isalpha() else 32 for b in range(256))
 #: Shares of a term are whole numbers of this part.
 UNIT = 1_000_000_000
 #: Terms of a language that are numbered together.
 PART_TERMS = 50_000
+#: Different terms that a task holds before it passes on their counts.
+HELD_TERMS = 500_000
+
+
+def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    occurrences: dict[tuple, Counter] = defaultdict(Counter)
+    documents: dict[tuple, Counter] = defaultdict(Counter)
+
+    def counts() -> Iterator[pa.RecordBatch]:
+        for (lang, source), found in occurrences.items():
+            size = len(found)
+            yield pa.record_batch({"lang": pa.repeat(lang, size), "source": pa.repeat(source, size), "term": pa.array(found, pa.binary()),
+                                   "documents": pa.array(map(documents[lang, source].__getitem__, found), pa.int64()),
+                                   "occurrences": pa.array(found.values(), pa.int64())})
+        occurrences.clear()
+        documents.clear()
+    for batch in batches:
+        for lang, source, text in zip(*(batch.column(c).to_pylist() for c in ("lang", "source", "text"))):
+            words = text.translate(_PLAIN).split()
+            occurrences[lang, source].update(words)
+            documents[lang, source].update(set(words))
+        if sum(map(len, occurrences.values())) > HELD_TERMS:
+            yield from counts()
+    yield from counts()
 
 
 def term_counts(docs: DataFrame) -> DataFrame:
     """``lang, source, term, documents, occurrences`` of texts, A-Z in lower
     case. A null language, source or text counts as an empty one."""
-    text = F.translate(F.coalesce("text", F.lit("")), string.ascii_uppercase, string.ascii_lowercase)
-    words = F.array_remove(F.split(text, BETWEEN_TERMS), "")
-    rows = docs.select(F.coalesce("lang", F.lit("")).alias("lang"), F.coalesce("source", F.lit("")).alias("source"),
-                       F.inline(F.array(F.struct(words.alias("words")))))
-    entry = lambda documents, occurrences: lambda word: F.struct(
-        word.alias("term"), F.lit(documents).alias("documents"), F.lit(occurrences).alias("occurrences"))
-    # Each word counts once as an occurrence, and each different word of a text once as a document.
-    entries = F.concat(F.transform(F.array_distinct("words"), entry(1, 0)), F.transform("words", entry(0, 1)))
-    return rows.select("lang", "source", F.inline(entries)).groupBy("lang", "source", "term") \
+    text = lambda c: F.coalesce(F.col(c), F.lit("")).alias(c)
+    return docs.select(text("lang"), text("source"), text("text").cast("binary").alias("text")) \
+        .mapInArrow(_counted, "lang string, source string, term binary, documents long, occurrences long") \
+        .groupBy("lang", "source", F.col("term").cast("string").alias("term")) \
         .agg(F.sum("documents").alias("documents"), F.sum("occurrences").alias("occurrences"))
 
 
@@ -47,12 +67,12 @@ def _whole_quotient(a: Column, b: Column) -> Column:
     return F.call_function("div", a, b)
 
 
-def _share(count: Column | str, of: str = "") -> Column:
+def _share(count: Column | str, total: str = "total") -> Column:
     """The smoothed share of a term that occurs ``count`` times in a group of
     ``total`` occurrences of ``terms`` different terms."""
     count = F.col(count) if isinstance(count, str) else count
     scaled = (count + 2).cast("decimal(19,0)") * F.lit(UNIT).cast("decimal(10,0)")
-    every = (F.col(f"{of}total") + 2 * F.col(f"{of}terms")).cast("decimal(20,0)")
+    every = (F.col(total) + 2 * F.col("terms")).cast("decimal(20,0)")
     return 1 + F.when(every > 0, _whole_quotient(scaled, every)).otherwise(0)
 
 
@@ -121,7 +141,8 @@ def source_divergence(docs: DataFrame, least_documents: int = 10, top_terms: int
     counts = stored(term_counts(docs), "term-counts")
     terms = counts.groupBy("lang", "term").agg(F.sum("documents").alias("documents"), F.sum("occurrences").alias("everywhere")) \
         .where(F.col("documents") >= least_documents)
-    langs = terms.groupBy("lang").agg(F.count("*").alias("terms"), F.sum("everywhere").alias("total"))
+    # One row for each language, and below for each group: stored, so that Spark knows that they are small.
+    langs = stored(terms.groupBy("lang").agg(F.count("*").alias("terms"), F.sum("everywhere").alias("all_total")), "languages")
     # Terms are numbered in order of frequency, so that a slice of 64 has few different counts.
     part = F.pmod(F.xxhash64("term"), F.ceil(F.col("terms") / PART_TERMS)).alias("part")
     number = F.row_number().over(Window.partitionBy("lang", "part").orderBy("everywhere", "term")) - 1
@@ -132,12 +153,11 @@ def source_divergence(docs: DataFrame, least_documents: int = 10, top_terms: int
 
     found = cells.groupBy("lang", "source").agg(F.sum("occurrences").alias("total"))
     groups = docs.select(F.coalesce("lang", F.lit("")).alias("lang"), F.coalesce("source", F.lit("")).alias("source")).distinct() \
-        .join(found, ["lang", "source"], "left").join(langs.select("lang", "terms"), "lang", "left").fillna(0, ["total", "terms"])
+        .join(found, ["lang", "source"], "left").join(langs, "lang", "left").fillna(0, ["total", "terms", "all_total"])
     groups = stored(groups.withColumn("none", _share(F.lit(0))), "groups")
 
-    ours = cells.join(groups, ["lang", "source"]).withColumn("p", _share("occurrences")) \
-        .join(langs.select("lang", F.col("terms").alias("all_terms"), F.col("total").alias("all_total")), "lang") \
-        .withColumn("q", _share("everywhere", "all_")).where("p > q") \
+    ours = cells.join(groups, ["lang", "source"]) \
+        .select("*", _share("occurrences").alias("p"), _share("everywhere", "all_total").alias("q")).where("p > q") \
         .select("lang", "source", F.col("term").alias("item"), _distance(F.col("p"), F.col("q")).alias("value"))
     best = Window.partitionBy("lang", "source").orderBy(F.desc("value"), "item")
     ranked = lambda rows, part: rows.select("lang", "source", F.lit(part).alias("part"), "item", "value", F.row_number().over(best).alias("rank"))

@@ -33,6 +33,8 @@ END_OF_TEXT = "<|endoftext|>"
 #: Splits texts without apostrophes and runs of white space alike, and much faster.
 PLAIN_PATTERN = r" ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s"
 _NOT_PLAIN = re.compile(r"'|\s\s")
+#: White space so long that PATTERN, which tries each end of it, could run out of stack.
+_LONG_SPACE = re.compile("[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{1000,}")
 
 
 class TokenIds:
@@ -41,12 +43,23 @@ class TokenIds:
     def __init__(self, path: str) -> None:
         with open(path, "rb") as lines:
             ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-        self.full, self.plain = (tiktoken.Encoding(pattern, pat_str=pattern, mergeable_ranks=ranks, special_tokens={
-            END_OF_TEXT: len(ranks)}) for pattern in (PATTERN, PLAIN_PATTERN))
+        self.full, self.plain, self.unsplit = (tiktoken.Encoding(pattern, pat_str=pattern, mergeable_ranks=ranks, special_tokens={
+            END_OF_TEXT: len(ranks)}) for pattern in (PATTERN, PLAIN_PATTERN, "(?s).+"))
 
     def __call__(self, text: str, control: bool = True) -> bytes:
         """``control``: END_OF_TEXT in a text is its own token, not ordinary text."""
-        encoding = self.full if _NOT_PLAIN.search(text) else self.plain
+        if not _NOT_PLAIN.search(text):
+            return self._ids(self.plain, text, control)
+        parts, at = [], 0
+        for space in _LONG_SPACE.finditer(text):
+            # White space is one piece, but for its last character if a word follows.
+            end = space.end() - (space.end() < len(text))
+            parts += [self._ids(self.full, text[at:space.start()], control), self._ids(self.unsplit, text[space.start():end], control)]
+            at = end
+        return b"".join([*parts, self._ids(self.full, text[at:], control)])
+
+    @staticmethod
+    def _ids(encoding: tiktoken.Encoding, text: str, control: bool) -> bytes:
         ids = encoding.encode_to_numpy(text, allowed_special="all" if control else set(), disallowed_special=())
         return ids.astype("<u4").tobytes()
 

@@ -14,7 +14,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tidewater.llm.tables import documents
+from tidewater.llm.tables import documents, stored
 
 
 class Part(NamedTuple):
@@ -39,7 +39,7 @@ PARTS = (
     Part("access", r"AKIA[A-Z0-9]+", "identifier", 0, 18),
     Part("hex", r"[0-9a-f]{16,}+", "secret"),
     Part("login", rf"\b(?i:user|username|login|client_?id){_VALUE}([A-Za-z0-9_.@-]+)", "identifier", 1, 3, ("secret",)),
-    Part("key", r"\b(?=[A-Za-z/+]*[0-9])(?=[a-z0-9/+]*[A-Z])(?=[A-Z0-9/+]*[a-z])[A-Za-z0-9/+]{32,}+={0,2}", "secret", needs=("identifier",)),
+    Part("key", r"(?<![A-Za-z0-9/+])(?=[A-Za-z/+]*[0-9])(?=[a-z0-9/+]*[A-Z])(?=[A-Z0-9/+]*[a-z])[A-Za-z0-9/+]{32,}+={0,2}", "secret", needs=("identifier",)),
     Part("endpoint", r"""\bhttps?://[^\s"'<>|]+""", "endpoint", needs=("identifier", "secret")),
 )
 #: Parts that are secrets by themselves.
@@ -98,8 +98,9 @@ def find_secrets(docs: DataFrame, scope: int = 200) -> DataFrame:
 
 def redact(docs: DataFrame, scope: int = 200, mask: str = "[secret]") -> DataFrame:
     """Replace the secrets in ``text`` by ``mask``; all columns stay as they are."""
-    found = find_secrets(docs.select("doc_id", "text"), scope).where(F.size("spans") > 0) \
-        .select(F.col("doc.doc_id").alias("id"), "text_hash", "spans").dropDuplicates(["id", "text_hash"])
+    # Few texts have any. They are stored, so that Spark knows how few, and moves all texts only if they are many.
+    found = stored(find_secrets(docs.select("doc_id", "text"), scope).where(F.size("spans") > 0)
+                   .select(F.col("doc.doc_id").alias("id"), "text_hash", "spans").dropDuplicates(["id", "text_hash"]), "secrets")
     rows = docs.select(F.struct("*").alias("doc"))
     text, spans = F.col("doc.text"), F.col("spans")
     rows = rows.join(found, F.col("doc.doc_id").eqNullSafe(F.col("id")) & (F.xxhash64(text) == F.col("text_hash")), "left")

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from tidewater.llm.buckets import dealt_to_cells, reached, whole_cells
 from tidewater.llm.components import components
-from tidewater.llm.tables import documents, numbered, stored
+from tidewater.llm.tables import documents, stored
 
 PIVOTS = np.random.default_rng(11).integers(0, 2**64, 16, dtype=np.uint64)
 #: Rows of a bucket beyond which it is split over tasks.
@@ -131,14 +131,23 @@ def drop_near_copies(docs: DataFrame, words: int = 4, most_bits: int = 4) -> Dat
     """Keep one row of each group: the one with the smallest id, then text hash.
 
     Rows are grouped by their texts alone, so they may share an id or have none;
-    a row with an id is kept before one without.
+    a row with an id is kept before one without, and one of several equal rows is
+    kept. What goes is listed by id and text hash and looked up where the texts are
+    read; Spark moves the texts only if that list is large.
     """
-    rows = numbered(docs, "documents")
-    groups = stored(simhash_groups(rows.select(F.col("row").alias("doc_id"), "doc.text"), words, most_bits)
-                    .select(F.col("doc_id").alias("row"), "component_id"), "groups")
-    order = rows.select("row", F.struct(F.col("doc.doc_id").isNull(), "doc.doc_id", F.xxhash64("doc.text"), "row").alias("order"))
-    kept = groups.join(order, "row").groupBy("component_id").agg(F.min("order").alias("first")).select("first.row")
-    return rows.join(groups.join(kept, "row", "left_anti"), "row", "left_anti").select("doc.*")
+    key = [F.col("doc_id").alias("id"), F.xxhash64("text").alias("text_hash")]
+    # Equal texts have equal fingerprints: their hash can stand for them.
+    groups = simhash_groups(docs.select(F.xxhash64("text").alias("doc_id"), "text"), words, most_bits) \
+        .groupBy(F.col("doc_id").alias("text_hash")).agg(F.first("component_id").alias("component_id"))
+    keys = stored(docs.select(*key).groupBy("id", "text_hash").count().join(groups, "text_hash"), "groups")
+    order = F.struct(F.col("id").isNull(), "id", "text_hash")
+    first = keys.groupBy(F.col("component_id").alias("of")).agg(F.min(order).alias("first"), F.count("*").alias("keys")).where("keys > 1")
+    kept = keys.join(first, F.col("component_id") == F.col("of"), "left").withColumn("kept", F.coalesce(order == F.col("first"), F.lit(True)))
+    listed = stored(kept.where("NOT kept OR count > 1").select(F.col("id").alias("_id"), F.col("text_hash").alias("_hash"), "kept"), "copies")
+    same = lambda rows: F.col("doc_id").eqNullSafe(rows["_id"]) & (F.xxhash64("text") == rows["_hash"])
+    repeated = listed.where("kept")
+    one_each = docs.join(repeated, same(repeated)).dropDuplicates(["_id", "_hash"]).select(*docs.columns)
+    return docs.join(listed, same(listed), "left_anti").unionAll(one_each)
 
 
 def near_copies(spark: SparkSession, tables_dir: str) -> DataFrame:

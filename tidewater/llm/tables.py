@@ -16,6 +16,10 @@ def documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "documents")
 
 
+#: Folders of the tables that :func:`stored` wrote and :func:`drop_stored` has not deleted.
+STORED: list[str] = []
+
+
 def stored(df: DataFrame, name: str) -> DataFrame:
     """Write a derived table to the shared checkpoint folder and read it back.
 
@@ -24,10 +28,13 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     """
     path = scratch_path(df.sparkSession, name)
     df.write.parquet(path)
+    STORED.append(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def numbered(df: DataFrame, name: str) -> DataFrame:
-    """Store a table's rows as ``doc``, each with a number of its own, ``row``,
-    which tells apart even equal rows."""
-    return stored(df.select(F.monotonically_increasing_id().alias("row"), F.struct("*").alias("doc")), name)
+def drop_stored(spark: SparkSession, paths: list[str]) -> None:
+    """Delete some tables of STORED, once nothing reads them any more."""
+    for path in paths:
+        STORED.remove(path)
+        folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+        folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)

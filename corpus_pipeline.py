@@ -1,7 +1,8 @@
 """Prepare the documents table for training, from raw texts to packed sequences.
 
 ``run(spark, tables_dir)`` applies STAGES in order. Each stage reads what the one
-before it has written, so a failed run loses one stage at most.
+before it has written, so a failed run loses one stage at most. Once a stage is
+written, what it was made from is deleted, the documents table excepted.
 """
 
 from __future__ import annotations
@@ -9,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tidewater.llm import packing, quality_rules, secret_scan, simhash_dedup, source_mixing
-from tidewater.llm.tables import documents, stored
+from tidewater.llm.tables import STORED, documents, drop_stored, stored
 
 
 def good_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -48,7 +49,8 @@ STAGES = [
 
 def run(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Apply all stages to the documents table and return the packed pieces."""
-    docs = documents(spark, tables_dir)
+    docs, before = documents(spark, tables_dir), len(STORED)
     for name, stage in STAGES:
         docs = stored(stage(spark, docs, tables_dir), name.replace(" ", "-"))
+        drop_stored(spark, STORED[before:-1])
     return docs

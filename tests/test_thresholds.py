@@ -81,3 +81,26 @@ def test_two_batch_landing_keeps_every_row_and_restart_lands_once(spark, workdir
                             "C,300", ""])
     counts = counts_above(csv_rows_from_lines(landed_lines(spark, landing)))
     assert {r.category: r["count"] for r in counts.collect()} == {"A": 2, "C": 1}
+
+
+def test_text_after_a_number_is_no_number(spark):
+    from tidewater.functions.numbers import decimal_number, truncated_integer
+    rows = spark.createDataFrame([("150\x85",), ("150\u2028",), ("150",), ("150\n",)], "v string")
+    assert [tuple(r) for r in rows.select(decimal_number("v"), truncated_integer("v")).collect()] == [
+        (None, None), (None, None), (150.0, 150), (150.0, 150)]
+
+
+def test_large_csv_files_are_read_by_several_tasks(spark, workdir):
+    from tidewater.sources.files import read_csv, write_csv
+    rows = spark.createDataFrame([(f'a "{i}", b', None if i % 2 else "") for i in range(20_000)], "x string, y string").coalesce(1)
+    write_csv(rows, f"{workdir}/plain")
+    write_csv(spark.createDataFrame([("two\nlines", "z")], "x string, y string"), f"{workdir}/lines")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "65536")
+    try:
+        split = read_csv(spark, f"{workdir}/plain", multi_line=False)
+        assert split.rdd.getNumPartitions() > 3
+        assert split.exceptAll(rows).count() == rows.exceptAll(split).count() == 0
+        assert read_csv(spark, f"{workdir}/plain").rdd.getNumPartitions() == 1
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert [tuple(r) for r in read_csv(spark, f"{workdir}/lines").collect()] == [("two\nlines", "z")]

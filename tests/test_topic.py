@@ -44,3 +44,24 @@ def test_latest_needs_a_checkpoint(spark, workdir):
         stream_topic(spark, topic, "latest")
     with pytest.raises(ValueError):
         stream_topic(spark, topic, "middle")
+
+
+def test_publishing_continues_after_the_greatest_offset(spark, workdir, monkeypatch):
+    from pyspark.sql import functions as F
+
+    from tidewater.sources import topic as module
+    topic = Topic(f"{workdir}/topic")
+    scans = []
+    scan = module._next_offset
+    monkeypatch.setattr(module, "_next_offset", lambda *args: scans.append(1) or scan(*args))
+    df = spark.createDataFrame([("a",), ("b",)], "v string").repartition(2)
+    for _ in range(3):
+        publish(df, topic, None, "v")
+    publish(df.limit(0), topic, None, "v")
+    assert len(scans) == 1  # the offset was recorded from then on
+    # A segment that came by other means, with greater offsets.
+    read_topic(spark, topic).withColumn("offset", F.col("offset") + 10**12).coalesce(1).write.mode("append").parquet(topic.name)
+    publish(df, topic, None, "v")
+    assert len(scans) == 2
+    rows = read_topic(spark, topic)
+    assert rows.count() == 14 == rows.select("offset").distinct().count()

@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 
 from tidewater.functions.text import trim_whitespace
 
-DECIMAL_NUMBER = r"^[+-]?[0-9]+(\.[0-9]*)?([eE][+-]?[0-9]+)?$"
-TRUNCATABLE_NUMBER = r"^([+-]?[0-9]+)(\.[0-9]*)?$"
+DECIMAL_NUMBER = r"\A[+-]?[0-9]+(\.[0-9]*)?([eE][+-]?[0-9]+)?\z"
+TRUNCATABLE_NUMBER = r"\A([+-]?[0-9]+)(\.[0-9]*)?\z"
 
 
 def decimal_number(col: Column | str) -> Column:

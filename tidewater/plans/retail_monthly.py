@@ -30,13 +30,13 @@ def monthly_profit(sales: DataFrame) -> DataFrame:
     total_profit, previous_profit, change``.
 
     ``previous_profit`` is null if the category had no order line twelve months
-    earlier. A null category is a group of its own. Only the monthly totals, a
+    earlier. A null category is a group of its own, and so is a null month. Only the monthly totals, a
     few rows per category, meet in one task.
     """
     months = sales.groupBy("category", F.trunc("Date", "month").alias("month")) \
         .agg(F.sum("Profit").cast("bigint").alias("total_profit"))
     year_before = Window.partitionBy("category").orderBy(F.year("month") * 12 + F.month("month")).rangeBetween(-12, -12)
-    return months.withColumn("previous_profit", F.first("total_profit").over(year_before)) \
+    return months.withColumn("previous_profit", F.when(F.col("month").isNotNull(), F.first("total_profit").over(year_before))) \
         .withColumn("change", F.col("total_profit") - F.col("previous_profit"))
 
 

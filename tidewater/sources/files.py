@@ -72,16 +72,18 @@ def write_text_lines(df: DataFrame, column: str, path: str, mode: str = "errorif
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType | str | None = None,
-             infer_schema: bool = False) -> DataFrame:
+             infer_schema: bool = False, multi_line: bool = True) -> DataFrame:
     """Read CSV files with a header line.
 
     With ``schema`` the header must name the schema's columns (checked, not
     assumed) and values are parsed to the given types without an extra pass.
     With ``infer_schema=True`` Spark samples the data to pick the types.
     Otherwise every column is a string.
+
+    Quoted values may hold line feeds, for which a file is read by one task.
+    ``multi_line=False`` reads exports without any in several tasks per file.
     """
-    # Quoted values may hold line feeds; a file is then read by one task.
-    reader = spark.read.options(**{**CSV_OPTIONS, "nullValue": CSV_READ_NULL_MARKER, "multiLine": "true"})
+    reader = spark.read.options(**{**CSV_OPTIONS, "nullValue": CSV_READ_NULL_MARKER, "multiLine": str(multi_line).lower()})
     if schema is not None:
         reader = reader.schema(schema).option("enforceSchema", "false")
     elif infer_schema:
@@ -116,6 +118,14 @@ def write_parquet(df: DataFrame, path: str, mode: str = "errorifexists") -> None
     df.write.mode(mode).parquet(path)
 
 
+def folder(spark: SparkSession, path: str):
+    """Hadoop's file system and path object for a folder, created when absent."""
+    made = spark._jvm.org.apache.hadoop.fs.Path(path)
+    files = made.getFileSystem(spark._jsc.hadoopConfiguration())
+    files.mkdirs(made)
+    return files, made
+
+
 def preview(df: DataFrame, n: int = 20, truncate: bool | int = True) -> None:
     """Print the first ``n`` rows."""
     df.show(n, truncate=truncate)

@@ -19,13 +19,14 @@ after the last processed message, for both transports.
 
 from __future__ import annotations
 
+import re
 from dataclasses import dataclass, field
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from tidewater.sources.files import spread
+from tidewater.sources.files import folder, spread
 
 TOPIC_COLUMNS = ("partition", "offset", "key", "value", "timestamp")
 FILES_SCHEMA = "partition int, offset bigint, key binary, value binary, timestamp timestamp"
@@ -130,8 +131,9 @@ def _segments_at_start(spark: SparkSession, topic: Topic, checkpoint: str) -> Da
     reader = spark.read.schema(_segment_schema(spark, topic))
     if topic.glob:
         reader = reader.option("pathGlobFilter", topic.glob)
-    present = reader.parquet(topic.name).select(F.col("_metadata.file_path").alias("_segment")).distinct()
-    present.write.mode("ignore").parquet(path)
+    # Only the folder is listed; no message is read.
+    present = [(re.sub("^file:/+", "file:/", segment),) for segment in reader.parquet(topic.name).inputFiles()]
+    spark.createDataFrame(present, "_segment string").write.mode("ignore").parquet(path)
     return spark.read.schema("_segment string").parquet(path)
 
 
@@ -165,7 +167,7 @@ def stream_topic(spark: SparkSession, topic: Topic, starting: str = "earliest",
         if checkpoint is None:
             raise ValueError("starting='latest' on the files transport needs a checkpoint")
         present = _segments_at_start(spark, topic, checkpoint)
-        df = df.withColumn("_segment", F.col("_metadata.file_path")).join(present, "_segment", "left_anti")
+        df = df.withColumn("_segment", F.regexp_replace("_metadata.file_path", "^file:/+", "file:/")).join(present, "_segment", "left_anti")
     return _standard_columns(df, topic)
 
 
@@ -176,8 +178,16 @@ def create_topic(spark: SparkSession, topic: Topic) -> None:
         spark.createDataFrame([], FILES_SCHEMA).write.mode("append").parquet(topic.name)
 
 
+def _recorded_offset(files, record, segments: int) -> int | None:
+    """The first free offset as the latest publish recorded it, if the topic
+    has as many segments as then."""
+    last = max((tuple(map(int, f.getPath().getName().split("-"))) for f in files.listStatus(record)), default=None)
+    return last[1] if last and last[0] == segments else None
+
+
 def _next_offset(spark: SparkSession, topic: Topic) -> int:
-    """The first offset that no message of a files-transport topic has."""
+    """The first offset that no message of a files-transport topic has, by a
+    scan of the topic."""
     try:
         last = spark.read.schema(FILES_SCHEMA).parquet(topic.name).agg(F.max("offset")).first()[0]
     except AnalysisException as error:
@@ -194,7 +204,9 @@ def publish(df: DataFrame, topic: Topic, key: str | None, value: str) -> None:
     UTF-8. On the files transport a message goes to partition
     ``pmod(hash(key), partitions)`` (by value when the key is null), gets an
     offset above all earlier ones and the publish time as timestamp; one
-    publisher at a time may write to a topic.
+    publisher at a time may write to a topic. Each publish records the next free
+    offset and the number of segments; if that is no longer theirs, since a publish
+    broke off or segments came from elsewhere, the topic is scanned for the offset.
     """
     key_col = F.col(key).cast("binary") if key else F.lit(None).cast("binary")
     value_col = F.col(value).cast("binary")
@@ -207,8 +219,18 @@ def publish(df: DataFrame, topic: Topic, key: str | None, value: str) -> None:
             writer = writer.option(k, v)
         writer.save()
         return
+    spark = df.sparkSession
+    files, record = folder(spark, f"{topic.name.rstrip('/')}/_next_offsets")
+    segments = lambda: sum(f.getPath().getName().endswith(".parquet") for f in files.listStatus(record.getParent()))
+    start = _recorded_offset(files, record, segments())
+    if start is None:
+        start = _next_offset(spark, topic)
     partition = F.pmod(F.hash(F.coalesce(F.col("key"), F.col("value"))), F.lit(topic.partitions))
-    (out.select(partition.cast("int").alias("partition"),
-                (F.monotonically_increasing_id() + _next_offset(df.sparkSession, topic)).alias("offset"),
+    published = Observation()
+    (out.select(partition.cast("int").alias("partition"), (F.monotonically_increasing_id() + start).alias("offset"),
                 "key", "value", F.current_timestamp().alias("timestamp"))
+        .observe(published, F.max("offset").alias("last"))
         .write.mode("append").parquet(topic.name))
+    last = published.get["last"]
+    name = f"{segments()}-{start if last is None else last + 1}"
+    files.create(spark._jvm.org.apache.hadoop.fs.Path(record, name)).close()

@@ -3,8 +3,9 @@ sample tables and over the copy with nulls, repeats and odd values."""
 
 import pytest
 
-from tidewater.plans import (keywords, landing, retail, retail_monthly, retail_profile, transaction_table,
-                             transactions, users, users_merge, words)
+from tidewater.plans import (keywords, landing, product_pairs, retail, retail_clean, retail_monthly, retail_profile,
+                             text_index, transaction_alerts, transaction_sessions, transaction_table, transaction_users,
+                             transactions, users, users_history, users_merge, words)
 from tests.sql_compare import assert_same
 
 CASES = [
@@ -40,6 +41,12 @@ CASES = [
     (users_merge.merged_users, users_merge.USERS_MERGE_SQL),
     (keywords.text_keywords, keywords.TEXT_KEYWORDS_SQL),
     (transaction_table.transaction_table, transaction_table.TRANSACTION_TABLE_SQL),
+    (transaction_alerts.transaction_alerts, transaction_alerts.TRANSACTION_ALERTS_SQL),
+    (transaction_sessions.transaction_sessions, transaction_sessions.TRANSACTION_SESSIONS_SQL),
+    (transaction_users.transactions_with_users, transaction_users.TRANSACTION_USERS_SQL),
+    (product_pairs.bought_together, product_pairs.PRODUCT_PAIRS_SQL),
+    (text_index.indexed_lines, text_index.TEXT_INDEX_SQL),
+    (users_history.recorded_history, users_history.USERS_HISTORY_SQL),
 ]
 
 
@@ -61,3 +68,7 @@ def test_export_jobs_match_sql(spark, data_root, folder, workdir):
         monthly = retail_monthly.retail_monthly_job(spark, f"{workdir}/export", f"{workdir}/monthly")
     assert_same(monthly, retail_monthly.RETAIL_MONTHLY_SQL, tables)
     assert_same(retail_profile.retail_profile_job(spark, f"{workdir}/export"), retail_profile.RETAIL_PROFILE_SQL, tables)
+    clean = retail_clean.retail_clean_job(spark, f"{workdir}/export", f"{workdir}/clean")
+    assert_same(clean, retail_clean.RETAIL_CLEAN_SQL, tables)
+    again = retail_clean.clean_sales(clean.drop("copies"))
+    assert again.where("copies <> 1").isEmpty() and again.drop("copies").exceptAll(clean.drop("copies")).isEmpty()

@@ -30,8 +30,8 @@ def monthly_profit(sales: DataFrame) -> DataFrame:
     total_profit, previous_profit, change``.
 
     ``previous_profit`` is null if the category had no order line twelve months
-    earlier. A null category is a group of its own, and so is a null month. Only the monthly totals, a
-    few rows per category, meet in one task.
+    earlier. A null category is a group of its own, and so is a null month. Only
+    the monthly totals, a few rows per category, meet in one task.
     """
     months = sales.groupBy("category", F.trunc("Date", "month").alias("month")) \
         .agg(F.sum("Profit").cast("bigint").alias("total_profit"))

@@ -52,10 +52,16 @@ def transaction_table_job(spark: SparkSession, topic: Topic, landing_dir: str, c
     return spark.read.parquet(destination)
 
 
+def stored_transactions(spark: SparkSession, tables_dir: str) -> str:
+    """Make the table of the whole recorded topic in new folders; returns where it is."""
+    landed, checkpoint, table, errors = (scratch_path(spark, f"transactions-{part}") for part in ("landed", "checkpoint", "table", "errors"))
+    transaction_table_job(spark, transaction_topic(tables_dir), landed, checkpoint, table, errors)
+    return table
+
+
 def transaction_table(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The table of the whole recorded topic, in new folders."""
-    return transaction_table_job(spark, transaction_topic(tables_dir), *(
-        scratch_path(spark, f"transactions-{part}") for part in ("landed", "checkpoint", "table", "errors")))
+    """The table of the whole recorded topic."""
+    return spark.read.parquet(stored_transactions(spark, tables_dir))
 
 
 def main(argv: list[str] | None = None) -> None:

@@ -123,7 +123,7 @@ def labelled_sample(docs: DataFrame, per_language: int = 400) -> tuple[list[str]
     The rows with the smallest hashes are taken. Only hashes low enough to give
     twice as many rows are ranked, so that a common language isn't gathered.
     """
-    rows = docs.where("text IS NOT NULL AND lang IS NOT NULL").select("lang", "text", F.xxhash64("doc_id", "text").alias("hash"))
+    rows = docs.where("text IS NOT NULL AND lang IS NOT NULL").select("lang", "text", F.xxhash64("text").alias("hash"))
     sizes = rows.groupBy("lang").count()  # a row for each language, fewer than the sample has
     share = F.col("hash") / 2.0**64 + 0.5
     low = rows.join(F.broadcast(sizes), "lang").where(share * F.col("count") <= 2 * per_language + 100)

@@ -100,8 +100,7 @@ def format_conversations(conversations: DataFrame, tokenizer: str | None = None,
     ``conversations`` has one row per turn: ``conv_id, turn, role, text``; other
     columns are ignored. Turns are taken in order of ``turn`` (null first), then
     role and text; repeated rows are turns of their own. A null role or text is
-    empty, and rows without an id are one conversation. A sequence is closed
-    with the conversation that brings it to ``length`` tokens.
+    empty, and each row without an id is a conversation. A sequence is closed with the conversation that brings it to ``length`` tokens.
 
     Returns ``ids`` (little-endian unsigned 32-bit), ``turns`` and
     ``conversations`` (``conv_id`` and its last turn). A turn has the bounds of
@@ -111,7 +110,8 @@ def format_conversations(conversations: DataFrame, tokenizer: str | None = None,
     """
     schema = SEQUENCE.format(conversations.schema["conv_id"].dataType.simpleString())
     kind = to_arrow_schema(StructType.fromDDL(schema))
-    turns = conversations.groupBy("conv_id").agg(F.sort_array(F.collect_list(F.struct("turn", "role", "text"))).alias("turns"))
+    alone = F.when(F.col("conv_id").isNull(), F.monotonically_increasing_id()).alias("alone")
+    turns = conversations.select("conv_id", "turn", "role", "text", alone).groupBy("conv_id", "alone").agg(F.sort_array(F.collect_list(F.struct("turn", "role", "text"))).alias("turns"))
     path = F.transform("turns", lambda t: F.xxhash64(F.coalesce(t["role"], F.lit("")), F.coalesce(t["text"], F.lit(""))))
     partitions = int(conversations.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     ordered = turns.withColumn("path", path).repartitionByRange(partitions, "path", "conv_id").sortWithinPartitions("path", "conv_id")

@@ -100,7 +100,8 @@ def format_conversations(conversations: DataFrame, tokenizer: str | None = None,
     ``conversations`` has one row per turn: ``conv_id, turn, role, text``; other
     columns are ignored. Turns are taken in order of ``turn`` (null first), then
     role and text; repeated rows are turns of their own. A null role or text is
-    empty, and each row without an id is a conversation. A sequence is closed with the conversation that brings it to ``length`` tokens.
+    empty, and each row without an id is a conversation. A sequence is closed
+    with the conversation that brings it to ``length`` tokens.
 
     Returns ``ids`` (little-endian unsigned 32-bit), ``turns`` and
     ``conversations`` (``conv_id`` and its last turn). A turn has the bounds of

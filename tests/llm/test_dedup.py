@@ -101,8 +101,10 @@ def without_repeats(rows, length):
     return out
 
 
-@pytest.mark.parametrize("length, prefix", [(35, 12), (8, 3), (5, 5)])
-def test_repeated_passages_match_brute_force(spark, length, prefix):
+@pytest.mark.parametrize("group_rows", [10_000, 8, 1])
+@pytest.mark.parametrize("length, prefix", [(35, 12), (8, 3), (5, 5), (1, 1)])
+def test_repeated_passages_match_brute_force(spark, monkeypatch, length, prefix, group_rows):
+    monkeypatch.setattr("tidewater.llm.substring_dedup.GROUP_ROWS", group_rows)
     rng = random.Random(3)
     base = texts(30)
     passage = " ".join(texts(1, seed=9)[0].split()[:40])

@@ -13,6 +13,7 @@ from tidewater.operators.transactions import (decode_transactions, epoch_window_
 from tidewater.plans.transactions import publish_transactions, read_published_transactions
 from tidewater.session import materialize
 from tidewater.sources.topic import FILES_SCHEMA, Topic
+from tidewater.streaming.late import late_transactions_job
 from tidewater.streaming.monitor import monitor_results, start_transaction_monitor
 
 UTC = dt.timezone.utc
@@ -153,6 +154,17 @@ def test_replay_matches_late_data_case(spark, workdir):
     assert _as_rows(closed) == EXPECTED_FINAL[:2]
 
 
+def test_late_transactions_are_those_the_totals_lack(spark, workdir):
+    def late(topic):
+        rows = late_transactions_job(spark, topic, f"{workdir}/in-time", f"{workdir}/late-ck", segments_per_batch=1, partitions=2)
+        return [(r.user_id, r.amount) for r in rows.collect()]
+
+    assert late(_fixture_topic(spark, workdir, upto=2)) == []
+    topic = _fixture_topic(spark, workdir, upto=len(BATCHES), start=2)
+    assert late(topic) == [("a", 64.0)]
+    assert late(topic) == [("a", 64.0)]  # a run without new messages
+
+
 @pytest.mark.parametrize("mode", ["update", "append"])
 def test_stream_matches_replay_with_restart(spark, workdir, mode):
     topic = _fixture_topic(spark, workdir, upto=2)

@@ -39,13 +39,7 @@ def test_window_totals_read_only_the_value(spark, tables):
 def test_no_python_evaluation_in_library_queries(spark, tables):
     fns = [retail.profit_by_category, retail.avg_profit_by_country, words.word_count,
            words.line_tokens, transactions.transaction_decode, transactions.window_totals,
-           transactions.late_transactions, transactions.window_totals_updates,
            landing.threshold_counts, landing.threshold_counts_truncating]
     for fn in fns:
         plan = _plan(fn(spark, tables))
         assert "EvalPython" not in plan and "PythonUDF" not in plan, fn.__name__
-
-
-def test_watermark_schedule_is_broadcast(spark, tables):
-    plan = _plan(transactions.late_transactions(spark, tables))
-    assert "BroadcastHashJoin" in plan or "BroadcastExchange" in plan

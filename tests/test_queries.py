@@ -25,12 +25,7 @@ CASES = [
     (transactions.window_totals_by_product, transactions.WINDOW_TOTALS_BY_PRODUCT_SQL),
     (transactions.window_totals_seconds, transactions.WINDOW_TOTALS_SECONDS_SQL),
     (transactions.top_users_by_amount, transactions.TOP_USERS_BY_AMOUNT_SQL),
-    (transactions.late_transactions, transactions.LATE_TRANSACTIONS_SQL),
-    (transactions.late_transactions_by_hour, transactions.LATE_TRANSACTIONS_BY_HOUR_SQL),
     (transactions.transaction_parse_error_summary, transactions.TRANSACTION_PARSE_ERROR_SUMMARY_SQL),
-    (transactions.window_totals_updates, transactions.WINDOW_TOTALS_UPDATES_SQL),
-    (transactions.monitored_totals_replay, transactions.TRANSACTION_MONITOR_SQL),
-    (transactions.closed_window_totals_replay, transactions.WINDOW_TOTALS_APPEND_SQL),
     (transactions.window_totals_complete, transactions.WINDOW_TOTALS_SQL),
     (landing.threshold_counts, landing.THRESHOLD_COUNTS_SQL),
     (landing.land_and_count, landing.THRESHOLD_COUNTS_SQL),

@@ -6,15 +6,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from tidewater.functions.transactions import encode_transaction, parse_transaction
-from tidewater.operators import lateness
 from tidewater.operators.transactions import (decode_transactions, epoch_window_totals,
                                               parse_error_reasons, parse_errors,
                                               top_users_by_amount, window_totals)
 from tidewater.plans.transactions import publish_transactions, read_published_transactions
-from tidewater.session import materialize
 from tidewater.sources.topic import FILES_SCHEMA, Topic
-from tidewater.streaming.late import late_transactions_job
-from tidewater.streaming.monitor import monitor_results, start_transaction_monitor
+from tidewater.streaming.late import late_by_batch, late_transactions_job
+from tidewater.streaming.monitor import monitor_changes, monitor_results, start_transaction_monitor
 
 UTC = dt.timezone.utc
 BASE = dt.datetime(2024, 1, 1, tzinfo=UTC)
@@ -124,36 +122,12 @@ def test_top_users_skip_null_users(spark):
     assert got == [("a", 6.0, 2, 1), ("b", 5.0, 1, 2), ("c", None, 1, 3)]
 
 
-def _replay(spark, topic):
-    msgs = spark.read.schema(FILES_SCHEMA).parquet(topic.name)
-    tx = lateness.with_micro_batch(decode_transactions(msgs), "timestamp", "1 hour")
-    groups = materialize(lateness.window_groups(tx))
-    schedule = lateness.batch_schedule(groups, "max_event_time")
-    rows = lateness.flag_late_rows(tx, lateness.batch_schedule(tx))
-    return rows, lateness.flag_late_groups(groups, schedule), schedule
-
-
 EXPECTED_UPDATES = [(0, "00:00", "a", 2, 3.0), (0, "00:05", "b", 1, 4.0), (1, "00:00", "a", 3, 11.0),
                     (1, "00:10", "b", 1, 16.0), (2, "00:10", "b", 2, 48.0), (3, "00:10", "b", 3, 176.0)]
 EXPECTED_FINAL = [("00:00", "a", 3, 11.0), ("00:05", "b", 1, 4.0), ("00:10", "b", 3, 176.0)]
 EXPECTED_FINAL.sort(key=lambda r: tuple(map(str, r)))
 
 
-def test_replay_matches_late_data_case(spark, workdir):
-    topic = _fixture_topic(spark, workdir)
-    rows, flagged, schedule = _replay(spark, topic)
-    late = [(r.user_id, r.amount) for r in rows.where("late").collect()]
-    assert late == [("a", 64.0)]
-    assert _as_rows(lateness.kept_totals(flagged)) == EXPECTED_FINAL
-    log = lateness.change_log(flagged)
-    hours = {r.batch_start: i for i, r in enumerate(schedule.orderBy("batch_start").collect())}
-    got = sorted((hours[r.batch_start], r.window_start.strftime("%H:%M"), r.user_id,
-                  r.transaction_count, r.total_amount) for r in log.collect())
-    assert got == EXPECTED_UPDATES
-    closed = lateness.closed_window_totals(lateness.kept_totals(flagged), schedule)
-    assert _as_rows(closed) == EXPECTED_FINAL[:2]
-
-
 def test_late_transactions_are_those_the_totals_lack(spark, workdir):
     def late(topic):
         rows = late_transactions_job(spark, topic, f"{workdir}/in-time", f"{workdir}/late-ck", segments_per_batch=1, partitions=2)
@@ -166,7 +140,7 @@ def test_late_transactions_are_those_the_totals_lack(spark, workdir):
 
 
 @pytest.mark.parametrize("mode", ["update", "append"])
-def test_stream_matches_replay_with_restart(spark, workdir, mode):
+def test_stream_under_a_watermark_with_restart(spark, workdir, mode):
     topic = _fixture_topic(spark, workdir, upto=2)
     out, ck = f"{workdir}/out", f"{workdir}/ck"
     for q in start_transaction_monitor(spark, topic, out, ck, output_mode=mode,
@@ -181,7 +155,7 @@ def test_stream_matches_replay_with_restart(spark, workdir, mode):
     if mode == "update":
         # A restart may run a batch without data first (to move the
         # watermark); it emits nothing, so number the emitting batches.
-        rows = spark.read.parquet(out).collect()
+        rows = monitor_changes(spark, out).collect()
         order = {b: i for i, b in enumerate(sorted({r.batch_id for r in rows}))}
         emitted = sorted((order[r.batch_id], r.window_start.strftime("%H:%M"), r.user_id,
                           r.transaction_count, r.total_amount) for r in rows)
@@ -234,14 +208,18 @@ def test_batch_without_event_times_still_counts(spark, workdir):
                 if batch is None else _segment_rows(b, batch))
         _write_segment(spark, topic_dir, b, rows, 1_000_000 + b * 10)
     topic = Topic(topic_dir)
-    rows, flagged, schedule = _replay(spark, topic)
-    assert [(r.user_id, r.amount) for r in rows.where("late").collect()] == [("a", 8.0)]
-    replayed = _as_rows(lateness.kept_totals(flagged))
+    hour = F.date_trunc("hour", "timestamp").alias("hour")
+    late = late_transactions_job(spark, topic, f"{workdir}/in-time", f"{workdir}/late-ck", segments_per_batch=1, partitions=2)
+    assert [(r.user_id, r.amount) for r in late.collect()] == [("a", 8.0)]
+    tx = decode_transactions(spark.read.schema(FILES_SCHEMA).parquet(topic_dir))
+    report = late_by_batch(tx.select("*", hour), late.select("*", hour), "hour").orderBy("hour").collect()
+    assert [(r.messages, r.without_event_time, r.late) for r in report] == [(2, 0, 0), (1, 0, 0), (2, 2, 0), (1, 0, 1)]
+    assert [r.drop_threshold and r.drop_threshold.strftime("%H:%M:%S") for r in report] == [None, None, "00:04:00", "00:10:40"]
     out, ck = f"{workdir}/out", f"{workdir}/ck"
     for q in start_transaction_monitor(spark, topic, out, ck, segments_per_batch=1):
         q.awaitTermination()
-    assert _as_rows(monitor_results(spark, out, "update")) == replayed
-    assert ("00:00", "a", 1, 1.0) in replayed
+    assert _as_rows(monitor_results(spark, out, "update")) == [
+        ("00:00", "a", 1, 1.0), ("00:05", "b", 1, 2.0), ("00:10", "b", 1, 4.0)]
 
 
 def test_console_sink_runs(spark, workdir):

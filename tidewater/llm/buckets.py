@@ -10,7 +10,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def dealt_to_cells(rows: DataFrame, member: str, limit: int) -> DataFrame:
+def long_buckets(rows: DataFrame, limit: int) -> DataFrame:
+    """Each ``bucket`` with more than ``limit`` rows, and the number of ``blocks`` to cut it into."""
+    return rows.groupBy("bucket").count().where(F.col("count") > limit) \
+        .select("bucket", F.ceil(F.col("count") / limit).cast("int").alias("blocks"))
+
+
+def dealt_to_cells(rows: DataFrame, member: str, limit: int, sizes: DataFrame | None = None) -> DataFrame:
     """Arrange rows so that rows of one ``bucket`` meet in cells of about
     ``2 * limit`` rows at most.
 
@@ -19,10 +25,10 @@ def dealt_to_cells(rows: DataFrame, member: str, limit: int) -> DataFrame:
     meet, but in different tasks. Adds ``cell`` (bucket and pair of blocks),
     ``block`` (the row's) and ``crossed`` (the cell is of two blocks, whose rows
     are compared across only), and sorts each partition by cell and member.
+    ``sizes`` are the :func:`long_buckets`, if they are stored already: Spark then
+    knows their size beforehand and need not shuffle ``rows`` to join them.
     """
-    sizes = rows.groupBy("bucket").count().where(F.col("count") > limit) \
-        .select("bucket", F.ceil(F.col("count") / limit).cast("int").alias("blocks"))
-    rows = rows.join(sizes, "bucket", "left").withColumn("blocks", F.coalesce("blocks", F.lit(1))) \
+    rows = rows.join(long_buckets(rows, limit) if sizes is None else sizes, "bucket", "left").withColumn("blocks", F.coalesce("blocks", F.lit(1))) \
         .withColumn("block", F.pmod(F.xxhash64(F.lit(1), member), "blocks").cast("int"))
     pairs = F.transform(F.sequence(F.lit(0), F.col("blocks") - 1),
                         lambda other: F.struct(

@@ -21,7 +21,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewater.llm.buckets import dealt_to_cells, reached, whole_cells
+from tidewater.llm.buckets import dealt_to_cells, long_buckets, reached, whole_cells
 from tidewater.llm.components import components
 from tidewater.llm.tables import stored
 from tidewater.sources.files import read_table
@@ -73,7 +73,7 @@ def _unit(vectors: np.ndarray) -> np.ndarray:
 
 
 def _probes(shared, size: int, margin: float) -> Callable:
-    """A row for the list of each vector and for each list that it probes.
+    """The list of each vector and those that it probes, its own included.
 
     The plane between the centroids of two lists parts their vectors. Of two
     vectors ``d`` apart in different lists, one is therefore at most ``d / 2``
@@ -81,21 +81,21 @@ def _probes(shared, size: int, margin: float) -> Callable:
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         centroids = shared.value.centroids
-        apart = np.sqrt(np.maximum(((centroids[:, None] - centroids[None]) ** 2).sum(axis=2), 1e-12)) if len(centroids) else None
+        squared = (centroids**2).sum(axis=1)
+        apart = np.sqrt(np.maximum(squared[:, None] + squared - 2 * centroids @ centroids.T, 1e-12))
         for batch in batches:
             for at in range(0, batch.num_rows, 1024):
                 part = batch.slice(at, 1024)
                 unit = _unit(_matrix(part.column("embedding"), size))
-                squares = (centroids**2).sum(axis=1) - 2 * unit @ centroids.T
+                squares = squared - 2 * unit @ centroids.T
                 home = squares.argmin(axis=1)
                 to_plane = (squares - squares.min(axis=1, keepdims=True)) / (2 * apart[home])
                 probed = to_plane <= margin
                 probed[np.arange(len(home)), home] = True
-                row, lists = np.nonzero(probed)
-                sets = np.split(lists.astype(np.int32), np.cumsum(probed.sum(axis=1))[:-1])
-                yield pa.record_batch({**{c: part.column(c).take(pa.array(row)) for c in ("space", "first_id", "copies", "embedding")},
-                                       "list": lists.astype(np.int32), "home": home[row].astype(np.int32),
-                                       "probed": pa.array(sets, pa.list_(pa.int32())).take(pa.array(row))})
+                lists = np.nonzero(probed)[1].astype(np.int32)
+                ends = np.concatenate([[0], np.cumsum(probed.sum(axis=1))]).astype(np.int32)
+                yield pa.record_batch({**{c: part.column(c) for c in ("space", "first_id", "copies", "embedding")},
+                                       "home": home.astype(np.int32), "probed": pa.ListArray.from_arrays(ends, lists)})
     return run
 
 
@@ -120,7 +120,7 @@ def _linker(shared, size: int, cosine: float) -> Callable:
                 rest = (unit - book.centroids[number]).reshape(len(unit), parts, -1)
                 codes = np.stack([_nearest(rest[member, p], book.words[p]) for p in range(parts)], axis=1)
                 error = np.sqrt(sum(((rest[member, p] - book.words[p][codes[:, p]]) ** 2).sum(axis=1) for p in range(parts)))
-                probed, links, found = cell.column("probed"), np.zeros(len(unit), np.int64), []
+                links, found = np.zeros(len(unit), np.int64), []
                 for at in range(0, len(unit), 512):
                     table = ((rest[at:at + 512, :, None] - book.words[None]) ** 2).sum(axis=3)
                     distance = sum(table[:, p, codes[:, p]] for p in range(parts))
@@ -132,7 +132,9 @@ def _linker(shared, size: int, cosine: float) -> Callable:
                     found.append((i[near], j[near]))
                 i, j = (np.concatenate(x) for x in zip(*found))
                 # A pair found from one side only counts for both; one that both find counts here for the prober.
-                once = np.array([home[x] == number or home[x] not in probed[y].as_py() for x, y in zip(i, j)], bool)
+                probed, lists = cell.column("probed").combine_chunks(), len(book.centroids)
+                probes = np.repeat(np.arange(len(unit)), pc.list_value_length(probed).to_numpy()) * lists + probed.flatten().to_numpy()
+                once = (home[i] == number) | ~np.isin(j * lists + home[i], probes)
                 np.add.at(links, i, copies[j])
                 np.add.at(links, j[once], copies[i[once]])
                 first = reached(i, j, len(unit))
@@ -155,7 +157,9 @@ def link_embeddings(vectors: DataFrame, cosine: float = 0.98, sample: int = 20_0
     Codebooks are fitted on up to ``sample`` vectors; there is a list for every
     ``sqrt(n)`` vectors, 1024 at most, and long lists are split over tasks.
     """
-    vectors = vectors.select(F.col("vec_id").cast("long"), F.col("embedding").cast("array<double>"), F.col("label").cast("string"))
+    # Single precision is kept where it is given: it takes half the room, and cosines are computed in double precision.
+    numbers = "array<float>" if vectors.schema["embedding"].dataType.simpleString() == "array<float>" else "array<double>"
+    vectors = vectors.select(F.col("vec_id").cast("long"), F.col("embedding").cast(numbers), F.col("label").cast("string"))
     odd = F.exists("embedding", lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == float("inf")))
     usable = F.col("label").isNotNull() & F.coalesce(~odd & F.exists("embedding", lambda x: x != 0), F.lit(False))
     # One vector stands for its copies.
@@ -170,10 +174,11 @@ def link_embeddings(vectors: DataFrame, cosine: float = 0.98, sample: int = 20_0
     book = fit_codebook(_unit(_matrix(rows.combine_chunks(), size)), min(1024, int(np.ceil(np.sqrt(n)))))
     shared = classes.sparkSession.sparkContext.broadcast(book)
     margin = np.sqrt(max(0.0, 2 - 2 * cosine)) / 2 + 1e-6
-    probes = classes.select("space", "first_id", "copies", "embedding").mapInArrow(
+    probes = stored(classes.select("space", "first_id", "copies", "embedding").mapInArrow(
         _probes(shared, size, margin),
-        "space long, first_id long, copies long, embedding array<double>, list int, home int, probed array<int>")
-    cells = dealt_to_cells(probes.withColumn("bucket", F.xxhash64("space", "list")), "first_id", LIST_ROWS)
+        f"space long, first_id long, copies long, embedding {numbers}, home int, probed array<int>"), "probes")
+    probes = probes.select("*", F.explode("probed").alias("list")).withColumn("bucket", F.xxhash64("space", "list"))
+    cells = dealt_to_cells(probes, "first_id", LIST_ROWS, stored(long_buckets(probes, LIST_ROWS), "long-lists"))
     links = stored(cells.mapInArrow(_linker(shared, size, cosine), "id long, links long, other long"), "vector-links")
     counts = links.groupBy("id").agg(F.sum("links").alias("links"))
     groups = components(links.select("id", "other"))

@@ -45,7 +45,7 @@ GROUP BY category
 
 
 def line_topic(tables_dir: str) -> Topic:
-    return recorded_topic(tables_dir, glob=f"{LINE_TABLE}.parquet", key=None)
+    return recorded_topic(f"{tables_dir.rstrip('/')}/{LINE_TABLE}.parquet", key=None)
 
 
 def message_lines(spark: SparkSession, tables_dir: str) -> DataFrame:

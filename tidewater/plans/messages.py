@@ -20,7 +20,7 @@ MESSAGE_TABLE = "plain_messages"
 
 
 def message_topic(tables_dir: str) -> Topic:
-    return recorded_topic(tables_dir, glob=f"{MESSAGE_TABLE}.parquet", key=None)
+    return recorded_topic(f"{tables_dir.rstrip('/')}/{MESSAGE_TABLE}.parquet", key=None)
 
 
 def annotate_messages(spark: SparkSession, tables_dir: str) -> DataFrame:

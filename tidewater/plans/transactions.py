@@ -107,7 +107,7 @@ GROUP BY 1
 
 def transaction_topic(tables_dir: str) -> Topic:
     """The recorded transaction topic inside a tables folder."""
-    return recorded_topic(tables_dir, glob=f"{TRANSACTION_TABLE}.parquet")
+    return recorded_topic(f"{tables_dir.rstrip('/')}/{TRANSACTION_TABLE}.parquet")
 
 
 def transaction_messages(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -68,3 +68,10 @@ def test_classifier_queries_score_every_test_text_once(spark, data_root):
     reloaded = classifier.classifier_reloaded_scores(spark, tables).collect()
     assert {r.id: (r.prediction, r.probability) for r in reloaded} == {
         i: (r.prediction, pytest.approx(r.probability, abs=1e-9)) for i, r in scored.items()}
+
+
+def test_fitted_model_scores_after_publishing_to_a_topic(spark, workdir):
+    from tidewater.sources.topic import Topic, publish
+    texts = spark.createDataFrame([(n, ("good", "bad")[n % 2], float(n % 2)) for n in range(20)], "id long, text string, label double")
+    publish(texts, Topic(f"{workdir}/topic"), None, "text")
+    assert [r.prediction for r in clf.score(clf.fit(texts), texts).orderBy("id").collect()] == [0.0, 1.0] * 10

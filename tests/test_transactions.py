@@ -245,3 +245,19 @@ def test_parse_error_reasons(spark):
     assert got == ["null value", "not a JSON object", "not a JSON object", "not a JSON object",
                    "missing or mistyped user_id", "missing or mistyped product_id",
                    "missing or mistyped amount", "missing or mistyped timestamp"]
+
+
+def test_small_segments_are_decoded_by_all_tasks_and_quarantined_at_once(spark, workdir):
+    from tidewater.sources.topic import Topic, publish
+    from tidewater.streaming.monitor import start_transaction_monitor
+    topic = Topic(f"{workdir}/topic")
+    for text in ("{", "[]"):  # two segments, made up for this test
+        publish(spark.createDataFrame([(text,)], "v string").coalesce(1), topic, None, "v")
+    totals, errors = start_transaction_monitor(spark, topic, f"{workdir}/totals", f"{workdir}/checkpoint", segments_per_batch=1,
+                                               partitions=3, errors_dir=f"{workdir}/errors")
+    totals.awaitTermination()
+    errors.awaitTermination()
+    inputs = lambda query: [p["numInputRows"] for p in query.recentProgress if p["numInputRows"]]
+    assert (inputs(totals), inputs(errors)) == ([1, 1], [2])
+    plan = totals._jsq.explainInternal(False)
+    assert "REPARTITION_BY_NUM" in plan and plan.index("REPARTITION_BY_NUM") > plan.index("from_json")

@@ -247,14 +247,15 @@ def test_parse_error_reasons(spark):
                    "missing or mistyped amount", "missing or mistyped timestamp"]
 
 
-def test_small_segments_are_decoded_by_all_tasks_and_quarantined_at_once(spark, workdir):
+@pytest.mark.parametrize("mode", ["update", "append"])
+def test_small_segments_are_decoded_by_all_tasks_and_quarantined_at_once(spark, workdir, mode):
     from tidewater.sources.topic import Topic, publish
     from tidewater.streaming.monitor import start_transaction_monitor
     topic = Topic(f"{workdir}/topic")
     for text in ("{", "[]"):  # two segments, made up for this test
         publish(spark.createDataFrame([(text,)], "v string").coalesce(1), topic, None, "v")
     totals, errors = start_transaction_monitor(spark, topic, f"{workdir}/totals", f"{workdir}/checkpoint", segments_per_batch=1,
-                                               partitions=3, errors_dir=f"{workdir}/errors")
+                                               partitions=3, output_mode=mode, errors_dir=f"{workdir}/errors")
     totals.awaitTermination()
     errors.awaitTermination()
     inputs = lambda query: [p["numInputRows"] for p in query.recentProgress if p["numInputRows"]]

@@ -15,9 +15,11 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import HashingTF, StopWordsRemover, Tokenizer
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidewater.session import scratch_path
+
 NUM_FEATURES = 1000
 MAX_ITER = 10
 REG_PARAM = 0.01
@@ -81,7 +83,19 @@ def term_counts(df: DataFrame, id_col: str = "id", text: str = "text",
 
 def fit(train: DataFrame, text: str = "text", label: str = "label", **params) -> PipelineModel:
     """Train the pipeline (an action: runs the optimiser's passes)."""
-    return text_pipeline(text, label, **params).fit(with_text(train, text))
+    return stored(text_pipeline(text, label, **params).fit(with_text(train, text)), train.sparkSession)
+
+
+def stored(model, spark: SparkSession):
+    """A fitted model, written to the checkpoint folder and read back.
+
+    A newly fitted one holds a summary of its training and with it the session,
+    which cannot be sent to executors once anything in it was observed
+    (``DataFrame.observe``); scoring would then fail. A stored model has no summary.
+    """
+    path = scratch_path(spark, "fitted-model")
+    model.write().save(path)
+    return type(model).load(path)
 
 
 def score_texts(model: PipelineModel, df: DataFrame, keep: tuple[str, ...], text: str = "text") -> DataFrame:

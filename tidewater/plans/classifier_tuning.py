@@ -34,7 +34,8 @@ def classifier_tuning_job(spark: SparkSession, data: DataFrame, model_path: str,
     for penalty in penalties:
         shares = []
         for fold in range(folds):
-            model = LogisticRegression(maxIter=clf.MAX_ITER, regParam=penalty).fit(hashed.where(F.col("fold") != fold))
+            fitted = LogisticRegression(maxIter=clf.MAX_ITER, regParam=penalty).fit(hashed.where(F.col("fold") != fold))
+            model = clf.stored(fitted, spark)
             shares.append(clf.accuracy(model.transform(hashed.where(F.col("fold") == fold))).first()["accuracy"])
         means.append(sum(shares) / folds)
     best = max(zip(means, penalties))[1]
